@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: conforming, merging, metrics, reports, checks."""

@@ -92,3 +92,10 @@ SELECT count(*) AS scored,
        count(*) FILTER (WHERE status = 'cold') AS cold
 FROM ({PLAYER_OUTLIERS_SQL})
 """
+
+PLAYER_OUTLIERS_BY_SEASON_SQL = f"""
+WITH stored_game_logs AS (
+  SELECT * FROM stored_game_logs WHERE game_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30'
+)
+SELECT * FROM ({PLAYER_OUTLIERS_SQL})
+"""

@@ -21,13 +21,17 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 
 
+class IntegrityError(RuntimeError):
+    """A check found violations; the guarded table was not written."""
+
+
 @dataclass(frozen=True)
 class Commit:
     number: int
@@ -114,22 +118,47 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(commit.location)
 
-    def write(self, table: str, df: DataFrame, tag: str | None = None, sort_within: list[str] | None = None) -> Commit:
+    def write(
+        self,
+        table: str,
+        df: DataFrame,
+        tag: str | None = None,
+        columns: list[str] | None = None,
+        checks: dict[str, Column] | None = None,
+        sort_within: list[str] | None = None,
+    ) -> Commit:
         """Write ``df`` as the new contents of ``table`` and commit it.
 
-        The row count is observed during the write, so the data is scanned once.
-        ``sort_within`` orders rows inside each output file, which keeps a
-        player's rows together for readers that filter by player.
+        The row count, and the number of rows failing each of ``checks``
+        (boolean columns of ``df``, true on a violation), are observed while
+        the data is written, so it is scanned once.  If any check counts a
+        violation the version is left uncommitted, the table keeps its previous
+        contents and ``IntegrityError`` is raised.  ``columns`` selects and
+        orders the written columns after the checks are evaluated;
+        ``sort_within`` orders rows inside each output file.
         """
+        checks = checks or {}
         numbers = self._commit_numbers(table)
         number = (numbers[-1] + 1) if numbers else 1
         location = f"{self.root}/{table}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
-        out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observation = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [F.count_if(cond).alias(f"check_{i}") for i, cond in enumerate(checks.values())]
+        out = df.observe(observation, *metrics)
+        if columns is not None:
+            out = out.select(*columns)
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("errorifexists").parquet(location)
-        rows = int(observation.get.get("rows", 0) or 0)
+        observed = observation.get
+        failed = {
+            name: int(observed.get(f"check_{i}", 0) or 0)
+            for i, name in enumerate(checks)
+            if int(observed.get(f"check_{i}", 0) or 0) > 0
+        }
+        if failed:
+            raise IntegrityError(f"{table} not written, violations found: {failed}")
+        rows = int(observed.get("rows", 0) or 0)
         self._create_commit(table, number, {"location": location, "tag": tag, "rows": rows})
         return Commit(number, location, tag, rows)
 
