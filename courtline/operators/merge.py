@@ -6,11 +6,13 @@ delivery, NULLs included, while the other 13 columns keep their first value:
 the stored row when there is one, else the earliest delivery.  Keys only in
 the stored table pass through.
 
-The whole merge is one ``groupBy`` on the key over the union of stored and
-delivered rows, with ``min_by``/``max_by`` picking rows by an ordering struct.
-Partial aggregation collapses repeated deliveries and exact copies on the map
-side before the shuffle, so a key delivered many times costs no more in the
-exchange than one delivered once.
+Rows are picked by ordering structs with ``min_by``/``max_by``.  A batch of
+bounded size is aggregated per key and broadcast, so the stored table streams
+through a hash join and is never shuffled.  Past the bound the merge is one
+``groupBy`` on the key over the union of stored and delivered rows; partial
+aggregation collapses repeated deliveries and exact copies on the map side,
+so a key delivered many times costs no more in the exchange than one
+delivered once.
 
 ``merge_deliveries`` also returns the ordering columns, so a streaming merge
 can keep them with the table and apply batches one at a time, in any order
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from courtline import schemas
 from courtline.functions import matchup_team, null_safe_differs
 from courtline.operators.joins import broadcast_if_small
+from courtline.session import shared_dir
 
 KEY = list(schemas.GAME_LOG_KEY)
 STATE_COLUMNS = ("_kept_rank", "_kept_seq", "_last_rank", "_last_seq")
@@ -54,26 +57,53 @@ def _batch_side(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` (conformed rows with ``seq``) into ``stored``.
+# A delivery batch with at most this many distinct keys is merged by
+# broadcasting its per-key aggregate (about 200 bytes a key) to the tasks
+# scanning the stored table, which is then never shuffled; larger batches
+# use the shuffle merge.
+BROADCAST_BATCH_ROWS = 500_000
 
-    Returns the 20 game_logs columns plus the ordering state, ``_in_stored``,
-    ``_in_batch`` and ``_stored_correctable`` (the stored values of the five
-    stats, for change reporting).  Callers select what they need; Catalyst
-    prunes the aggregates nobody reads.
-    """
-    both = _stored_side(stored).unionByName(_batch_side(batch))
+
+def _batch_aggregate(batch_side: DataFrame) -> DataFrame:
+    """Per delivered key: its first row's kept columns, its latest row's five stats."""
     kept_order = F.struct("_kept_rank", "_kept_seq")
     last_order = F.struct("_last_rank", "_last_seq")
-    stored_only = F.col("_from_stored")
+    return batch_side.groupBy(*KEY).agg(
+        F.min_by(F.struct(*schemas.KEPT), kept_order).alias("_b_kept"),
+        F.min(kept_order).alias("_b_kept_order"),
+        F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_b_corr"),
+        F.max(last_order).alias("_b_last_order"),
+    )
+
+
+def _aggregate_as_rows(agg: DataFrame) -> DataFrame:
+    """The batch aggregate back in the row layout of ``_batch_side``."""
+    return agg.select(
+        *[
+            F.col(c) if c in KEY else F.col(f"_b_kept.{c}").alias(c) if c in schemas.KEPT else F.col(f"_b_corr.{c}").alias(c)
+            for c in schemas.GAME_LOG_COLUMNS
+        ],
+        F.col("_b_kept_order._kept_rank").alias("_kept_rank"),
+        F.col("_b_kept_order._kept_seq").alias("_kept_seq"),
+        F.col("_b_last_order._last_rank").alias("_last_rank"),
+        F.col("_b_last_order._last_seq").alias("_last_seq"),
+        F.lit(False).alias("_from_stored"),
+    )
+
+
+def _shuffle_merge(stored_side: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    both = stored_side.unionByName(batch_rows)
+    kept_order = F.struct("_kept_rank", "_kept_seq")
+    last_order = F.struct("_last_rank", "_last_seq")
+    from_stored = F.col("_from_stored")
     merged = both.groupBy(*KEY).agg(
         F.min_by(F.struct(*schemas.KEPT), kept_order).alias("_kept"),
         F.min(kept_order).alias("_kept_order"),
         F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_corr"),
         F.max(last_order).alias("_last_order"),
-        F.max(stored_only.cast("int")).alias("_in_stored"),
-        F.max((~stored_only).cast("int")).alias("_in_batch"),
-        F.first(F.when(stored_only, F.struct(*schemas.CORRECTABLE)), ignorenulls=True).alias("_stored_correctable"),
+        F.max(from_stored.cast("int")).alias("_in_stored"),
+        F.max((~from_stored).cast("int")).alias("_in_batch"),
+        F.first(F.when(from_stored, F.struct(*schemas.CORRECTABLE)), ignorenulls=True).alias("_stored_correctable"),
     )
     return merged.select(
         *[
@@ -90,9 +120,78 @@ def merge_deliveries(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_game_logs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _broadcast_merge(stored_side: DataFrame, agg: DataFrame) -> DataFrame:
+    """Merge a small batch aggregate into stored rows whose keys are unique.
+
+    Stored rows stream past a broadcast of the aggregate (no exchange of the
+    stored table); delivered keys the stored table lacks are found by a
+    key-only semi join against the same broadcast and appended.
+    """
+    small = F.broadcast(agg)
+    kept_order = F.struct("_kept_rank", "_kept_seq")
+    last_order = F.struct("_last_rank", "_last_seq")
+    joined = stored_side.join(small, KEY, "left")
+    matched = F.col("_b_kept_order").isNotNull()
+    take_batch_kept = matched & (F.col("_b_kept_order") < kept_order)
+    take_batch_corr = matched & (F.col("_b_last_order") >= last_order)
+    updated = joined.select(
+        *[
+            F.col(c)
+            if c in KEY
+            else F.when(take_batch_kept, F.col(f"_b_kept.{c}")).otherwise(F.col(c)).alias(c)
+            if c in schemas.KEPT
+            else F.when(take_batch_corr, F.col(f"_b_corr.{c}")).otherwise(F.col(c)).alias(c)
+            for c in schemas.GAME_LOG_COLUMNS
+        ],
+        F.when(take_batch_kept, F.col("_b_kept_order._kept_rank")).otherwise(F.col("_kept_rank")).alias("_kept_rank"),
+        F.when(take_batch_kept, F.col("_b_kept_order._kept_seq")).otherwise(F.col("_kept_seq")).alias("_kept_seq"),
+        F.when(take_batch_corr, F.col("_b_last_order._last_rank")).otherwise(F.col("_last_rank")).alias("_last_rank"),
+        F.when(take_batch_corr, F.col("_b_last_order._last_seq")).otherwise(F.col("_last_seq")).alias("_last_seq"),
+        F.lit(True).alias("_in_stored"),
+        matched.alias("_in_batch"),
+        F.struct(*schemas.CORRECTABLE).alias("_stored_correctable"),
+    )
+    existing = stored_side.select(*KEY).join(small.select(*KEY), KEY, "left_semi")
+    fresh = (
+        _aggregate_as_rows(agg.join(F.broadcast(existing), KEY, "left_anti"))
+        .drop("_from_stored")
+        .withColumn("_in_stored", F.lit(False))
+        .withColumn("_in_batch", F.lit(True))
+        .withColumn("_stored_correctable", F.lit(None).cast(updated.schema["_stored_correctable"].dataType))
+    )
+    return updated.unionByName(fresh)
+
+
+def merge_deliveries(
+    stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
+) -> DataFrame:
+    """Merge ``batch`` (conformed rows with ``seq``) into ``stored``.
+
+    Returns the 20 game_logs columns plus the ordering state, ``_in_stored``,
+    ``_in_batch`` and ``_stored_correctable`` (the stored values of the five
+    stats, for change reporting).  Callers select what they need; Catalyst
+    prunes the columns nobody reads.
+
+    The batch is first reduced to one row per key and checkpointed to the
+    session's shared checkpoint folder, so it is computed once whatever
+    follows.  When that aggregate has at most ``broadcast_rows`` keys it is
+    broadcast and the stored table, whose keys are unique, is not shuffled;
+    otherwise (or with ``broadcast_rows=None``) stored rows and the aggregate
+    are grouped by key in one shuffle.  Both paths give the same rows.
+    """
+    shared_dir(batch.sparkSession)
+    stored_side = _stored_side(stored)
+    agg = _batch_aggregate(_batch_side(batch)).checkpoint(eager=True)
+    if broadcast_rows is not None and agg.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return _broadcast_merge(stored_side, agg)
+    return _shuffle_merge(stored_side, _aggregate_as_rows(agg))
+
+
+def upsert_game_logs(
+    stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
+) -> DataFrame:
     """The merged game_logs: one row per key of ``stored`` or ``batch``."""
-    return merge_deliveries(stored, batch).select(*schemas.GAME_LOG_COLUMNS)
+    return merge_deliveries(stored, batch, broadcast_rows).select(*schemas.GAME_LOG_COLUMNS)
 
 
 def _changed(merged: DataFrame) -> Column:
@@ -102,9 +201,11 @@ def _changed(merged: DataFrame) -> Column:
     return diff
 
 
-def upsert_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_changes(
+    stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
+) -> DataFrame:
     """Each distinct key of ``batch``: 'inserted', 'updated' or 'unchanged' by the merge."""
-    merged = merge_deliveries(stored, batch)
+    merged = merge_deliveries(stored, batch, broadcast_rows)
     return merged.where("_in_batch").select(
         *KEY,
         F.when(~F.col("_in_stored"), "inserted")
