@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from courtline.functions import round_half_even, round_ratio_half_up, season_of
 from courtline.operators import metrics
-from courtline.operators.dimensions import teams_dimension
 from courtline.operators.joins import broadcast_if_small
 
 # Relative standard deviation asked of the approximate distinct count; the
@@ -22,9 +21,9 @@ APPROX_RSD = 0.01
 
 
 def _team_names(teams: DataFrame) -> DataFrame:
-    if "team_id" not in teams.columns:
-        teams = teams_dimension(teams)
-    return teams.select("team_id", F.col("full_name").alias("team"))
+    """(team_id, team) from the team dimension or the raw team list."""
+    team_id = F.col("team_id") if "team_id" in teams.columns else F.col("id").alias("team_id")
+    return teams.select(team_id, F.col("full_name").alias("team"))
 
 
 def games_with_teams(game_logs: DataFrame, teams: DataFrame) -> DataFrame:
