@@ -1,11 +1,13 @@
 """Dashboard reports: leaderboards, player list and trend, hot/cold report.
 
-Top-k lists rank with ``row_number`` over a window ordered by the measure and
-keep ranks up to k.  Spark plans that as a ``WindowGroupLimit`` before the
-exchange, so each task forwards at most k rows per group and the final sort
-sees a few rows, never the whole input.  Ties go to the lower player id and
-a NULL measure ranks after every value, so results do not depend on input
-order or partitioning.
+A single top-k list is an ordered limit, which Spark plans as
+``TakeOrderedAndProject``: every task keeps only its own k best rows and the
+ranks are numbered over those k rows, so the whole input is never sorted.
+Per-group lists (per board, per season) rank with ``row_number`` over a
+partitioned window filtered to k, which Spark plans with a
+``WindowGroupLimit`` before the exchange, so each task forwards at most k
+rows per group.  Ties go to the lower player id and a NULL measure ranks
+after every value, so results do not depend on input order or partitioning.
 """
 
 from __future__ import annotations
@@ -59,8 +61,11 @@ def top_k(
     partition: list[str] | None = None,
 ) -> DataFrame:
     """``df`` ranked by ``measure``, keeping ranks 1..k (per ``partition`` if given)."""
-    order = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
-    w = Window.partitionBy(*(partition or [])).orderBy(order, F.col("player_id").asc())
+    order = [F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last(), F.col("player_id").asc()]
+    if not partition:
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
@@ -248,3 +253,21 @@ FROM ({outliers.PLAYER_OUTLIERS_SQL}) o JOIN raw_players p ON o.player_id = p.id
 WHERE o.status <> 'normal'
 ORDER BY o.pts_zscore DESC, o.player_id
 """
+
+LEADERBOARDS_BY_SEASON_SQL = f"""
+WITH s AS ({metrics.SEASON_SUMMARY_BY_SEASON_SQL}),
+b AS (
+  SELECT s.season, s.player_id, p.full_name, s.pts_avg, s.reb_avg, s.ast_avg, s.pts_consistency
+  FROM s JOIN raw_players p ON s.player_id = p.id WHERE s.games_played >= 40
+),
+e AS (
+  SELECT season, 'top_scorers' AS board, player_id, full_name, pts_avg AS value, pts_avg AS k FROM b
+  UNION ALL SELECT season, 'top_rebounders', player_id, full_name, reb_avg, reb_avg FROM b
+  UNION ALL SELECT season, 'top_playmakers', player_id, full_name, ast_avg, ast_avg FROM b
+  UNION ALL SELECT season, 'most_consistent', player_id, full_name, pts_consistency, -pts_consistency FROM b
+    WHERE pts_avg >= 15
+)
+SELECT season, board, CAST(rank AS INTEGER) AS rank, player_id, full_name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, board ORDER BY k DESC NULLS LAST, player_id) AS rank FROM e
+) WHERE rank <= 10
+"""
