@@ -1,9 +1,11 @@
 """Readers for the landed raw feeds: team list, player list and game logs.
 
 Every reader applies a declared schema, so no job infers types from data.
-Only columns that the landed files actually carry are requested: a batch that
-arrived without ``Team_ID`` reads without it, and the conform step then adds it
-as NULL, while a batch that lacks a required column fails there.
+Only columns that some landed file carries are requested.  Files are read as
+the union of their columns: a batch that arrived without ``Team_ID`` reads
+NULL there while other batches keep theirs, a feed in which no file has the
+column gets it as NULL from the conform step, and a feed lacking a required
+column fails there.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ _CHEAP_HEADER_FORMATS = {"parquet", "orc", "csv"}
 
 
 def _present_columns(spark: SparkSession, path: str, fmt: str, options: dict) -> set[str] | None:
+    """Columns carried by at least one landed file (footers are merged, rows are not read)."""
     if fmt not in _CHEAP_HEADER_FORMATS:
         return None
     reader = spark.read.format(fmt).options(**options)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "false")
+    else:
+        reader = reader.option("mergeSchema", "true")
     return set(reader.load(path).columns)
 
 

@@ -21,7 +21,7 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, (datetime.datetime, pd.Timestamp)):
         if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):

@@ -180,3 +180,16 @@ def test_backfill(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
     unresolved = merge.unresolved_team_rows(once.withColumn("player_id", once.team_id).withColumn("seq", once.team_id))
     assert sorted((r["game_id"], r["token"]) for r in unresolved.collect()) == [("d", "XXX"), ("e", None)]
+
+
+def test_batches_with_and_without_team_column_read_as_one_union(spark, scratch):
+    import os
+
+    from courtline.sources import read_raw_game_logs
+
+    raw = raw_frame(spark, [raw_row(seq=1, Team_ID=5), raw_row(seq=2, Game_ID="0022400002", Team_ID=6)])
+    folder = os.path.join(scratch, "landed")
+    raw.where("seq = 1").drop("Team_ID").write.parquet(os.path.join(folder, "a"))
+    raw.where("seq = 2").write.parquet(os.path.join(folder, "b"))
+    got = conform.conform_game_logs(read_raw_game_logs(spark, os.path.join(folder, "*")))
+    assert sorted((r["seq"], r["team_id"]) for r in got.collect()) == [(1, None), (2, 6)]
