@@ -162,6 +162,26 @@ def _broadcast_merge(stored_side: DataFrame, agg: DataFrame) -> DataFrame:
     return updated.unionByName(fresh)
 
 
+def aggregate_batch(batch: DataFrame) -> DataFrame:
+    """The batch reduced to one row per key, checkpointed so it is computed once.
+
+    The checkpoint goes to the session's shared checkpoint folder, which every
+    executor can read, and cuts the lineage back to the landed files.
+    """
+    shared_dir(batch.sparkSession)
+    return _batch_aggregate(_batch_side(batch)).checkpoint(eager=True)
+
+
+def merge_aggregate(
+    stored: DataFrame, agg: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
+) -> DataFrame:
+    """Merge a batch aggregate (from ``aggregate_batch``) into ``stored``."""
+    stored_side = _stored_side(stored)
+    if broadcast_rows is not None and agg.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return _broadcast_merge(stored_side, agg)
+    return _shuffle_merge(stored_side, _aggregate_as_rows(agg))
+
+
 def merge_deliveries(
     stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
 ) -> DataFrame:
@@ -172,19 +192,14 @@ def merge_deliveries(
     stats, for change reporting).  Callers select what they need; Catalyst
     prunes the columns nobody reads.
 
-    The batch is first reduced to one row per key and checkpointed to the
-    session's shared checkpoint folder, so it is computed once whatever
-    follows.  When that aggregate has at most ``broadcast_rows`` keys it is
-    broadcast and the stored table, whose keys are unique, is not shuffled;
-    otherwise (or with ``broadcast_rows=None``) stored rows and the aggregate
-    are grouped by key in one shuffle.  Both paths give the same rows.
+    The batch is first reduced to one row per key and checkpointed, so it is
+    computed once whatever follows.  When that aggregate has at most
+    ``broadcast_rows`` keys it is broadcast and the stored table, whose keys
+    are unique, is not shuffled; otherwise (or with ``broadcast_rows=None``)
+    stored rows and the aggregate are grouped by key in one shuffle.  Both
+    paths give the same rows.
     """
-    shared_dir(batch.sparkSession)
-    stored_side = _stored_side(stored)
-    agg = _batch_aggregate(_batch_side(batch)).checkpoint(eager=True)
-    if broadcast_rows is not None and agg.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return _broadcast_merge(stored_side, agg)
-    return _shuffle_merge(stored_side, _aggregate_as_rows(agg))
+    return merge_aggregate(stored, aggregate_batch(batch), broadcast_rows)
 
 
 def upsert_game_logs(

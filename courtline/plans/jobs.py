@@ -95,7 +95,11 @@ def merged_game_logs(stored: DataFrame, batch: DataFrame, teams_df: DataFrame) -
     Adds ``_filled`` (this backfill set the team id), ``_in_batch`` and
     ``_team_known`` (the team id is a listed team) for checks and audits.
     """
-    merged = merge.merge_deliveries(stored, batch)
+    return filled_game_logs(merge.merge_deliveries(stored, batch), teams_df)
+
+
+def filled_game_logs(merged: DataFrame, teams_df: DataFrame) -> DataFrame:
+    """Merged rows with team ids filled and the flags used by checks and audits."""
     filled = merge.backfill_team_ids(merged, teams_df, flag_column="_filled")
     team_dim = teams_df if "team_id" in teams_df.columns else dimensions.teams_dimension(teams_df)
     known = broadcast_if_small(team_dim.select("team_id").distinct().withColumn("_team_known", F.lit(True)))
@@ -149,9 +153,9 @@ def load_game_logs(
 # --- metrics and outliers -------------------------------------------------------------------------
 
 
-def _rolling_write(wh: Warehouse, table: str, rolling: DataFrame, tag: str | None):
+def _rolling_write(wh: Warehouse, table: str, rolling: DataFrame, tag: str | None, **partitioning):
     try:
-        return wh.write(table, rolling, tag, columns=schemas.ROLLING_COLUMNS)
+        return wh.write(table, rolling, tag, columns=schemas.ROLLING_COLUMNS, **partitioning)
     except IntegrityError:
         raise
     except Exception as exc:

@@ -12,6 +12,13 @@ Each commit also records a ``tag`` chosen by the writer (a run id, a stream
 batch id) and the number of rows written, which lets a restarted job skip
 steps that already completed and report counts without rescanning.
 
+A table may be partitioned by a column the writer derives (a game month).
+Its commit then lists one folder per partition value, and a write may replace
+only some partitions: the new commit points at the freshly written folders for
+those and at the previous folders for the rest.  A job that touches a few
+months of a large table therefore writes a few months, and the switch to the
+new contents is still a single atomic commit.
+
 Old versions are kept; nothing here deletes data.
 """
 
@@ -38,6 +45,8 @@ class Commit:
     location: str
     tag: str | None
     rows: int
+    parts: dict | None = None
+    part_rows: dict | None = None
 
 
 class Warehouse:
@@ -79,7 +88,9 @@ class Warehouse:
             finally:
                 stream.close()
             doc = json.loads(text)
-            return Commit(number, doc["location"], doc.get("tag"), int(doc["rows"]))
+            return Commit(
+                number, doc["location"], doc.get("tag"), int(doc["rows"]), doc.get("parts"), doc.get("part_rows")
+            )
         except Exception:
             # An unreadable commit file (a writer stopped while creating it)
             # does not count as a commit.
@@ -106,8 +117,19 @@ class Warehouse:
 
     # -- data -------------------------------------------------------------------
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current contents of ``table``; empty with ``schema`` if never written."""
+    def partitions(self, table: str) -> list[str]:
+        """Partition values of a partitioned table's current version (empty otherwise)."""
+        commit = self.current(table)
+        return sorted(commit.parts) if commit and commit.parts else []
+
+    def read(
+        self, table: str, schema: T.StructType | None = None, partitions: list[str] | None = None
+    ) -> DataFrame:
+        """The current contents of ``table``; empty with ``schema`` if never written.
+
+        On a partitioned table, ``partitions`` limits the read to those
+        partition values (only their folders are listed and scanned).
+        """
         commit = self.current(table)
         if commit is None:
             if schema is None:
@@ -116,7 +138,14 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(commit.location)
+        if commit.parts is None:
+            return reader.parquet(commit.location)
+        wanted = sorted(commit.parts) if partitions is None else [p for p in partitions if p in commit.parts]
+        if not wanted:
+            if schema is None:
+                schema = reader.parquet(commit.location).schema
+            return self.spark.createDataFrame([], schema)
+        return reader.parquet(*[commit.parts[p] for p in wanted])
 
     def write(
         self,
@@ -126,6 +155,8 @@ class Warehouse:
         columns: list[str] | None = None,
         checks: dict[str, Column] | None = None,
         sort_within: list[str] | None = None,
+        partition_by: str | None = None,
+        replace: list[str] | None = None,
     ) -> Commit:
         """Write ``df`` as the new contents of ``table`` and commit it.
 
@@ -136,6 +167,11 @@ class Warehouse:
         contents and ``IntegrityError`` is raised.  ``columns`` selects and
         orders the written columns after the checks are evaluated;
         ``sort_within`` orders rows inside each output file.
+
+        With ``partition_by`` (a column of ``df``, not stored in the files)
+        the table is written one folder per value.  With ``replace`` as well,
+        only those partition values are replaced: ``df`` holds their complete
+        new rows, and every other partition keeps its current folder.
         """
         checks = checks or {}
         numbers = self._commit_numbers(table)
@@ -146,10 +182,13 @@ class Warehouse:
         metrics += [F.count_if(cond).alias(f"check_{i}") for i, cond in enumerate(checks.values())]
         out = df.observe(observation, *metrics)
         if columns is not None:
-            out = out.select(*columns)
+            out = out.select(*columns, *([partition_by] if partition_by else []))
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(location)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(location)
         observed = observation.get
         failed = {
             name: int(observed.get(f"check_{i}", 0) or 0)
@@ -159,8 +198,43 @@ class Warehouse:
         if failed:
             raise IntegrityError(f"{table} not written, violations found: {failed}")
         rows = int(observed.get("rows", 0) or 0)
-        self._create_commit(table, number, {"location": location, "tag": tag, "rows": rows})
-        return Commit(number, location, tag, rows)
+        doc = {"location": location, "tag": tag, "rows": rows}
+        if partition_by:
+            parts, part_rows = self._written_parts(location, partition_by)
+            previous = self.current(table) if replace is not None else None
+            if previous is not None and previous.parts is not None:
+                for value, path in previous.parts.items():
+                    if value not in replace and value not in parts:
+                        parts[value] = path
+                        part_rows[value] = int(previous.part_rows.get(value, 0))
+            doc.update(parts=parts, part_rows=part_rows, rows=sum(part_rows.values()))
+        self._create_commit(table, number, doc)
+        return Commit(number, location, tag, doc["rows"], doc.get("parts"), doc.get("part_rows"))
+
+    def _written_parts(self, location: str, partition_by: str) -> tuple[dict, dict]:
+        """Partition folders of a fresh version and their row counts (one small job)."""
+        unescape = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        root = self._Path(location)
+        parts = {}
+        prefix = f"{partition_by}="
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                parts[unescape(name[len(prefix):])] = status.getPath().toString()
+        part_rows = {value: 0 for value in parts}
+        if parts:
+            by_file = (
+                self.spark.read.parquet(*parts.values())
+                .select(F.input_file_name().alias("f"))
+                .groupBy("f")
+                .count()
+                .collect()
+            )
+            folder_of = {self._Path(path).toUri().getPath(): value for value, path in parts.items()}
+            for row in by_file:
+                folder = self._Path(row["f"]).getParent().toUri().getPath()
+                part_rows[folder_of[folder]] += int(row["count"])
+        return parts, part_rows
 
     def write_empty(self, table: str, schema: T.StructType, tag: str | None = None) -> Commit:
         return self.write(table, self.spark.createDataFrame([], schema), tag=tag)

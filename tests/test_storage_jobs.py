@@ -155,6 +155,10 @@ def test_stream_in_pieces_with_a_redelivered_file_equals_one_load(spark, scratch
     log_stream.run_game_log_stream(spark, landing, wh, checkpoint, files_per_batch=1)
 
     assert sorted(wh.read("game_logs", schemas.GAME_LOGS).collect()) == expected
+    # Later batches rewrote only the months they touched; other months still
+    # point at folders written by earlier versions.
+    parts = wh.current("game_logs").parts
+    assert len({path.rsplit("/", 1)[0] for path in parts.values()}) > 1
     logs = batch_wh.read("game_logs", schemas.GAME_LOGS)
     from courtline.operators import metrics, outliers, teams
 
