@@ -155,10 +155,6 @@ def test_stream_in_pieces_with_a_redelivered_file_equals_one_load(spark, scratch
     log_stream.run_game_log_stream(spark, landing, wh, checkpoint, files_per_batch=1)
 
     assert sorted(wh.read("game_logs", schemas.GAME_LOGS).collect()) == expected
-    # Later batches rewrote only the months they touched; other months still
-    # point at folders written by earlier versions.
-    parts = wh.current("game_logs").parts
-    assert len({path.rsplit("/", 1)[0] for path in parts.values()}) > 1
     logs = batch_wh.read("game_logs", schemas.GAME_LOGS)
     from courtline.operators import metrics, outliers, teams
 
@@ -171,6 +167,31 @@ def test_stream_in_pieces_with_a_redelivered_file_equals_one_load(spark, scratch
     assert log_stream.current_team_stats(wh).collect() == teams.team_stats(logs, feeds.teams(spark)).collect()
 
 
+def test_a_late_correction_rewrites_only_its_month(spark, scratch, landed):
+    feeds = FeedPaths(landed)
+    wh = Warehouse(spark, os.path.join(scratch, "stream"))
+    jobs.load_reference_data(spark, feeds, wh, cascade=False)
+    landing = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    feeds.game_logs(spark).coalesce(1).write.parquet(landing)
+    log_stream.run_game_log_stream(spark, landing, wh, checkpoint, stored=feeds.stored(spark))
+    before = {t: wh.current(t).parts for t in ("game_logs", "player_rolling_stats")}
+    assert {"2024-10", "2024-11"} <= set(before["game_logs"])
+
+    # A made-up correction of player 2's first game (October), delivered late.
+    correction = spark.createDataFrame([raw_row(500, 2, 0, 0, 33, fetched_day=20)], schemas.RAW_GAME_LOGS)
+    correction.write.mode("append").parquet(landing)
+    log_stream.run_game_log_stream(spark, landing, wh, checkpoint)
+
+    after = {t: wh.current(t).parts for t in before}
+    changed = {m for m in after["game_logs"] if after["game_logs"][m] != before["game_logs"].get(m)}
+    assert changed == {"2024-10"}
+    row = wh.read("game_logs", schemas.GAME_LOGS).where("player_id = 2 and game_id = '0022400000'").collect()
+    assert row[0]["points"] == 33
+    # Rolling means from October on are rewritten; nothing earlier exists to keep here.
+    assert set(after["player_rolling_stats"]) == set(before["player_rolling_stats"])
+
+
 def test_audit_stream_equals_the_batch_report(spark, scratch, landed):
     feeds = FeedPaths(landed)
     raw = feeds.game_logs(spark)
