@@ -8,7 +8,7 @@ missing deviation, or a missing recent mean, gives a NULL z and 'normal'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline import schemas
@@ -99,3 +99,62 @@ WITH stored_game_logs AS (
 )
 SELECT * FROM ({PLAYER_OUTLIERS_SQL})
 """
+
+
+def player_form_history(game_logs: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
+    """The label each player had after every game, judged on games up to then.
+
+    Per game row: the running count of scored games, the running mean and
+    sample deviation of points (rounded to 3 places as in the summary), the
+    5-game rolling mean (2 places), and the z-score and label computed from
+    those exactly as ``player_outliers`` does.  Rows before the player's
+    ``min_games``-th scored game have no z-score and the label 'unscored'.
+    A player's last row therefore equals their ``player_outliers`` row.
+
+    Running and rolling frames share one window specification, so the whole
+    history is one exchange on ``player_id`` and one sort.
+    """
+    w = Window.partitionBy("player_id").orderBy("game_date", "game_id")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    rolled = metrics.with_rolling_means(game_logs).select(
+        "player_id",
+        "game_id",
+        "game_date",
+        "points",
+        F.count("points").over(running).cast("int").alias("games_played"),
+        round_half_even(F.avg("points").over(running), 3).alias("pts_avg"),
+        round_half_even(F.stddev_samp("points").over(running), 3).alias("pts_std"),
+        "pts_roll5",
+    )
+    z = form_zscore("pts_roll5", "pts_avg", "pts_std")
+    scored = F.col("games_played") >= min_games
+    return rolled.select(
+        "player_id",
+        "game_date",
+        "points",
+        "games_played",
+        "pts_avg",
+        F.col("pts_roll5").alias("pts_recent5"),
+        F.when(scored, round_half_even(z, 3)).alias("pts_zscore"),
+        F.when(scored, classify_form(z)).otherwise("unscored").alias("status"),
+    )
+
+
+PLAYER_FORM_HISTORY_SQL = f"""
+WITH r AS ({metrics.ROLLING_STATS_SQL}),
+h AS (
+  SELECT r.player_id, r.game_date, r.points, r.pts_roll5,
+    CAST(count(r.points) OVER w AS INTEGER) AS games_played,
+    round_even(avg(r.points) OVER w * 1000, 0) / 1000 + 0.0 AS pts_avg,
+    round_even(stddev_samp(r.points) OVER w * 1000, 0) / 1000 + 0.0 AS pts_std
+  FROM r JOIN stored_game_logs g USING (player_id, game_date)
+  WINDOW w AS (PARTITION BY r.player_id ORDER BY r.game_date, g.game_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+z AS (
+  SELECT *, CASE WHEN pts_std <> 0 THEN (pts_roll5 - pts_avg) / (pts_std / sqrt(5)) END AS z FROM h
+)
+SELECT player_id, game_date, points, games_played, pts_avg, pts_roll5 AS pts_recent5,
+  CASE WHEN games_played >= 10 THEN round_even(z * 1000, 0) / 1000 + 0.0 END AS pts_zscore,
+  CASE WHEN games_played < 10 THEN 'unscored' WHEN z >= 2 THEN 'hot' WHEN z <= -2 THEN 'cold' ELSE 'normal' END AS status
+FROM z
+"""

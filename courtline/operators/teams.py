@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions import round_half_even, round_ratio_half_up, season_of
-from courtline.operators import metrics
+from courtline.operators import metrics, outliers
 from courtline.operators.joins import broadcast_if_small
 
 # Relative standard deviation asked of the approximate distinct count; the
@@ -133,3 +133,47 @@ SELECT player_id, team, CAST(count(points) AS INTEGER) AS games_played,
 FROM ({GAMES_WITH_TEAMS_SQL}) g
 GROUP BY player_id, team
 """
+
+
+def current_teams(game_logs: DataFrame) -> DataFrame:
+    """Each player's team at their latest game with a known team (ties to the larger game id)."""
+    return (
+        game_logs.where(F.col("team_id").isNotNull())
+        .groupBy("player_id")
+        .agg(F.max_by("team_id", F.struct("game_date", "game_id")).alias("team_id"))
+    )
+
+
+def team_form_report(game_logs: DataFrame, labels: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team name: players with a form label now, and how many are hot and cold.
+
+    A player counts for the team of their latest game; players whose latest
+    team is not listed drop out.  Highest hot count first, then fewest cold,
+    then name.
+    """
+    names = broadcast_if_small(_team_names(teams))
+    per_player = labels.select("player_id", "status").join(current_teams(game_logs), "player_id", "inner")
+    return (
+        per_player.join(names, "team_id", "inner")
+        .groupBy("team")
+        .agg(
+            F.count(F.lit(1)).alias("scored"),
+            F.count_if(F.col("status") == "hot").alias("hot"),
+            F.count_if(F.col("status") == "cold").alias("cold"),
+        )
+        .orderBy(F.col("hot").desc(), F.col("cold").asc(), F.col("team").asc())
+    )
+
+
+TEAM_FORM_REPORT_SQL = f"""
+WITH cur AS (
+  SELECT player_id, arg_max(team_id, (game_date, game_id)) AS team_id
+  FROM stored_game_logs WHERE team_id IS NOT NULL GROUP BY player_id
+)
+SELECT t.full_name AS team, count(*) AS scored,
+       count(*) FILTER (WHERE o.status = 'hot') AS hot,
+       count(*) FILTER (WHERE o.status = 'cold') AS cold
+FROM ({outliers.PLAYER_OUTLIERS_SQL}) o JOIN cur USING (player_id) JOIN raw_teams t ON cur.team_id = t.id
+GROUP BY t.full_name
+ORDER BY hot DESC, cold ASC, team
+"""

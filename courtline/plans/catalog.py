@@ -127,6 +127,15 @@ def player_outliers_by_season(spark: SparkSession, data_dir: str, season: str =
     return outliers.player_outliers(reports.season_rows(_stored(spark, data_dir), season))
 
 
+def player_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.player_form_history(_stored(spark, data_dir))
+
+
+def team_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = _stored(spark, data_dir)
+    return teams.team_form_report(logs, outliers.player_outliers(logs), _feeds(data_dir).teams(spark))
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.status_counts(player_outliers(spark, data_dir))
 

@@ -162,3 +162,19 @@ def test_repeated_date_fails_rolling(spark, logs):
     twin = logs.where("player_id = 5").withColumn("game_id", F.lit("X"))
     with pytest.raises(Exception, match="rolling key violated"):
         metrics.rolling_stats(logs.unionByName(twin)).collect()
+
+
+def test_form_history_ends_where_the_labels_are(logs):
+    history = outliers.player_form_history(logs)
+    last = {}
+    for r in history.collect():
+        if r["player_id"] not in last or r["game_date"] > last[r["player_id"]]["game_date"]:
+            last[r["player_id"]] = r
+    labels = {r["player_id"]: r for r in outliers.player_outliers(logs).collect()}
+    for player, r in last.items():
+        if player in labels:
+            want = labels[player]
+            got = (r["games_played"], r["pts_avg"], r["pts_recent5"], r["pts_zscore"], r["status"])
+            assert got == (want["games_played"], want["pts_avg"], want["pts_recent5"], want["pts_zscore"], want["status"])
+        else:
+            assert r["status"] == "unscored"
