@@ -19,6 +19,7 @@ from courtline.functions import (
     try_parse_game_date,
 )
 from courtline.operators.dimensions import active_players, players_dimension
+from courtline.operators.joins import broadcast_if_small
 
 
 class MissingColumnError(ValueError):
@@ -70,10 +71,12 @@ def roster_semi_join(conformed: DataFrame, players: DataFrame) -> DataFrame:
     """Keep rows of players listed as active; rows are never multiplied.
 
     ``players`` is the raw list or the players dimension.  A left-semi join
-    only needs the distinct active ids; Spark broadcasts them when their
-    measured size is under the broadcast threshold and shuffles otherwise.
+    only needs the active ids; they are broadcast after a bounded count (a
+    player list is small), so the feed is filtered where it is read and never
+    shuffled; past the bound the join falls back to a shuffle join.
     """
-    return conformed.join(active_players(players), "player_id", "left_semi").select(*conformed.columns)
+    ids = broadcast_if_small(active_players(players))
+    return conformed.join(ids, "player_id", "left_semi").select(*conformed.columns)
 
 
 def dropped_inactive_rows(conformed: DataFrame, players: DataFrame) -> DataFrame:
@@ -83,7 +86,9 @@ def dropped_inactive_rows(conformed: DataFrame, players: DataFrame) -> DataFrame
     """
     if "player_id" not in players.columns:
         players = players_dimension(players)
-    listed = players.select("player_id", F.coalesce(F.col("is_active"), F.lit(False)).alias("_active"))
+    listed = broadcast_if_small(
+        players.select("player_id", F.coalesce(F.col("is_active"), F.lit(False)).alias("_active"))
+    )
     joined = conformed.select("game_id", "player_id", "seq").join(listed, "player_id", "left")
     return joined.where(~F.coalesce(F.col("_active"), F.lit(False))).select(
         "game_id",
