@@ -73,9 +73,15 @@ def _batch_aggregate(batch_side: DataFrame) -> DataFrame:
         F.min(kept_order).alias("_b_kept_order"),
         F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_b_corr"),
         F.max(last_order).alias("_b_last_order"),
+        F.count(F.lit(1)).alias("_b_rows"),
     )
 
 
+def delivered_rows(agg: DataFrame) -> int:
+    """Rows of the batch behind an aggregate, repeats and copies included."""
+    return int(agg.agg(F.sum("_b_rows")).collect()[0][0] or 0)
+
+
 def _aggregate_as_rows(agg: DataFrame) -> DataFrame:
     """The batch aggregate back in the row layout of ``_batch_side``."""
     return agg.select(

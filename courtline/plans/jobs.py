@@ -129,7 +129,8 @@ def load_game_logs(
 
     ``stored`` defaults to the warehouse's current game_logs.  The new table
     goes to a new location and replaces the old one only when its checks
-    pass.  Counts are observed during the single write pass.
+    pass.  The backfill and write counts are observed in the write's final
+    stage, where Spark applies each partition's metrics once.
     """
     raw = feeds.game_logs(spark)
     if validate:
@@ -139,15 +140,15 @@ def load_game_logs(
     if stored is None:
         stored = wh.read("game_logs", schemas.GAME_LOGS)
 
-    loaded = Observation("rows_loaded")
-    batch = conform.roster_semi_join(conform.conform_game_logs(raw), players).observe(
-        loaded, F.count(F.lit(1)).alias("n")
-    )
-    result = merged_game_logs(stored, batch, teams_df)
+    batch = conform.roster_semi_join(conform.conform_game_logs(raw), players)
+    # The batch aggregate is checkpointed, so the delivered-row count read from
+    # it is exact even when tasks are retried.
+    agg = merge.aggregate_batch(batch)
+    result = filled_game_logs(merge.merge_aggregate(stored, agg), teams_df)
     filled = Observation("rows_backfilled")
     result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
     commit = wh.write("game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks())
-    return LoadReport(int(loaded.get.get("n", 0) or 0), int(filled.get.get("n", 0) or 0), commit.rows)
+    return LoadReport(merge.delivered_rows(agg), int(filled.get.get("n", 0) or 0), commit.rows)
 
 
 # --- metrics and outliers -------------------------------------------------------------------------
