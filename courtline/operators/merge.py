@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.functions import matchup_team, null_safe_differs
+from courtline.operators.conform import CONFORMED_GAME_LOGS_SQL
 from courtline.operators.joins import broadcast_if_small
 from courtline.session import shared_dir
 
@@ -314,7 +315,7 @@ def _pack(cols) -> str:
     return "struct_pack(" + ", ".join(f"{c} := {c}" for c in cols) + ")"
 
 
-def _merged_select() -> str:
+def merged_select_sql() -> str:
     out = []
     for c in schemas.GAME_LOG_COLUMNS:
         if c in KEY:
@@ -326,7 +327,7 @@ def _merged_select() -> str:
     return ",\n  ".join(out)
 
 
-def _batch_agg_sql(conformed_sql: str) -> str:
+def batch_aggregate_sql(conformed_sql: str) -> str:
     return f"""
 SELECT game_id, player_id,
   arg_min({_pack(schemas.KEPT)}, seq) AS kept,
@@ -335,21 +336,15 @@ FROM ({conformed_sql}) GROUP BY game_id, player_id
 """
 
 
-def _import_conformed_sql() -> str:
-    from courtline.operators.conform import CONFORMED_GAME_LOGS_SQL
-
-    return CONFORMED_GAME_LOGS_SQL
-
-
 UPSERT_GAME_LOGS_SQL = f"""
-WITH b AS ({_batch_agg_sql(_import_conformed_sql())})
+WITH b AS ({batch_aggregate_sql(CONFORMED_GAME_LOGS_SQL)})
 SELECT
-  {_merged_select()}
+  {merged_select_sql()}
 FROM stored_game_logs s FULL OUTER JOIN b ON s.game_id = b.game_id AND s.player_id = b.player_id
 """
 
 UPSERT_CHANGES_SQL = f"""
-WITH b AS ({_batch_agg_sql(_import_conformed_sql())})
+WITH b AS ({batch_aggregate_sql(CONFORMED_GAME_LOGS_SQL)})
 SELECT b.game_id, b.player_id,
   CASE WHEN s.game_id IS NULL THEN 'inserted'
        WHEN {" OR ".join(f"b.corr.{c} IS DISTINCT FROM s.{c}" for c in schemas.CORRECTABLE)} THEN 'updated'
@@ -361,7 +356,7 @@ CORRECTED_DELIVERIES_SQL = f"""
 WITH k AS (
   SELECT game_id, player_id, count(DISTINCT seq) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
          arg_min({_pack(schemas.CORRECTABLE)}, seq) AS f, arg_max({_pack(schemas.CORRECTABLE)}, seq) AS l
-  FROM ({_import_conformed_sql()}) GROUP BY game_id, player_id
+  FROM ({CONFORMED_GAME_LOGS_SQL}) GROUP BY game_id, player_id
 )
 SELECT game_id, player_id, deliveries, first_seq, last_seq, f.points AS first_points, l.points AS last_points
 FROM k WHERE {" OR ".join(f"f.{c} IS DISTINCT FROM l.{c}" for c in schemas.CORRECTABLE)}
@@ -370,7 +365,7 @@ FROM k WHERE {" OR ".join(f"f.{c} IS DISTINCT FROM l.{c}" for c in schemas.CORRE
 BACKFILL_TEAM_IDS_SQL = f"""
 SELECT c.game_id, c.player_id, coalesce(c.team_id, t.fill) AS team_id,
   {", ".join("c." + col for col in schemas.CONFORMED_COLUMNS[3:])}
-FROM ({_import_conformed_sql()}) c
+FROM ({CONFORMED_GAME_LOGS_SQL}) c
 LEFT JOIN (SELECT abbreviation, min(id) AS fill FROM raw_teams GROUP BY abbreviation) t
   ON c.team_id IS NULL AND split_part(c.matchup, ' ', 1) = t.abbreviation
 """

@@ -154,7 +154,8 @@ def load_game_logs(
 # --- metrics and outliers -------------------------------------------------------------------------
 
 
-def _rolling_write(wh: Warehouse, table: str, rolling: DataFrame, tag: str | None, **partitioning):
+def write_rolling(wh: Warehouse, table: str, rolling: DataFrame, tag: str | None, **partitioning):
+    """Write rolling stats; a violated rolling key surfaces as ``IntegrityError``, nothing committed."""
     try:
         return wh.write(table, rolling, tag, columns=schemas.ROLLING_COLUMNS, **partitioning)
     except IntegrityError:
@@ -175,7 +176,7 @@ def compute_metrics(
     summary is not written either, so both old tables stay.
     """
     logs = game_logs if game_logs is not None else wh.read("game_logs", schemas.GAME_LOGS)
-    r = _rolling_write(wh, "player_rolling_stats", metrics.rolling_stats(logs), tag)
+    r = write_rolling(wh, "player_rolling_stats", metrics.rolling_stats(logs), tag)
     s = wh.write("player_season_summary", metrics.season_summary(logs), tag, columns=schemas.SUMMARY_COLUMNS)
     return _counts(spark, [("player_rolling_stats", r.rows), ("player_season_summary", s.rows)])
 
@@ -214,7 +215,7 @@ def incremental_rolling_refresh(
     previous = wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS)
     kept = previous.join(touched, "player_id", "left_anti")
     recomputed = metrics.rolling_stats(game_logs.join(touched, "player_id", "left_semi"))
-    return _rolling_write(wh, "player_rolling_stats", kept.unionByName(recomputed), tag)
+    return write_rolling(wh, "player_rolling_stats", kept.unionByName(recomputed), tag)
 
 
 # --- dashboard ----------------------------------------------------------------------------------------
@@ -375,7 +376,7 @@ def daily_refresh(
 
     def rolling_step():
         logs = wh.read("game_logs", schemas.GAME_LOGS)
-        _rolling_write(wh, "player_rolling_stats", metrics.rolling_stats(logs), f"{tag}/player_rolling_stats")
+        write_rolling(wh, "player_rolling_stats", metrics.rolling_stats(logs), f"{tag}/player_rolling_stats")
 
     def summary_step():
         logs = wh.read("game_logs", schemas.GAME_LOGS)
@@ -404,9 +405,9 @@ def over_game_logs(sql: str, game_logs_sql: str) -> str:
 
 def _merge_sql(stored_sql: str, batch_sql: str) -> str:
     return f"""
-WITH b AS ({merge._batch_agg_sql(batch_sql)})
+WITH b AS ({merge.batch_aggregate_sql(batch_sql)})
 SELECT
-  {merge._merged_select()}
+  {merge.merged_select_sql()}
 FROM ({stored_sql}) s FULL OUTER JOIN b ON s.game_id = b.game_id AND s.player_id = b.player_id
 """
 

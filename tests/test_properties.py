@@ -81,7 +81,7 @@ def test_merge_matches_a_row_at_a_time_upsert(spark, stored_rows, batch_rows, se
 
 def test_create_tables_keeps_existing_and_creates_absent(spark, scratch):
     wh = Warehouse(spark, scratch)
-    wh.write("players", spark.createDataFrame([(1, "Ann Lee", True)], schemas.PLAYERS))
+    wh.write("players", spark.createDataFrame([(1, "Ann Lee", True)], schemas.PLAYERS))  # a made-up player
     got = {r["table_name"]: (r["created"], r["rows"]) for r in jobs.create_tables(spark, wh).collect()}
     assert got["players"] == (False, 1)
     assert all(got[t] == (True, 0) for t in schemas.STORED_TABLES if t != "players")

@@ -79,6 +79,7 @@ def test_top_k_ties_go_to_lower_ids_and_nulls_rank_last(spark):
 
 
 def test_resolve_player_takes_the_lower_id(spark):
+    # Made-up players; two share a display name.
     listed = spark.createDataFrame([(9, "Sam Ray"), (4, "Sam Ray"), (5, "Ann Lee")], "player_id bigint, full_name string")
     assert [tuple(r) for r in reports.resolve_player(listed, "Sam Ray").collect()] == [(4, "Sam Ray")]
     assert [tuple(r) for r in reports.resolve_player(listed).collect()] == [(5, "Ann Lee")]

@@ -96,10 +96,11 @@ def landed(spark, scratch):
     root = os.path.join(scratch, "feed")
     raw = spark.createDataFrame(feed_rows(), schemas.RAW_GAME_LOGS)
     raw.write.parquet(os.path.join(root, "raw_game_logs.parquet"))
-    spark.createDataFrame(
+    spark.createDataFrame(  # made-up teams
         [(1, "Alpha", "AAA", "A", "Aville", None, None), (2, "Beta", "BBB", "B", "Bville", None, None)],
         schemas.RAW_TEAMS,
     ).write.parquet(os.path.join(root, "raw_teams.parquet"))
+    # Made-up teams and players for the test.
     spark.createDataFrame(
         [(1, "Ann Lee", "Ann", "Lee", True), (2, "Bo Ray", "Bo", "Ray", True), (3, "Cy Dunn", "Cy", "Dunn", True),
          (4, "Di Fox", "Di", "Fox", False)],
@@ -192,6 +193,20 @@ def test_a_late_correction_rewrites_only_its_month(spark, scratch, landed):
     assert set(after["player_rolling_stats"]) == set(before["player_rolling_stats"])
 
 
+def test_refreshing_dimensions_empties_game_logs_only(spark, scratch, landed):
+    feeds = FeedPaths(landed)
+    wh = Warehouse(spark, scratch)
+    jobs.daily_refresh(spark, feeds, wh)
+    derived = {t: wh.current(t) for t in ("player_rolling_stats", "player_season_summary", "player_outliers")}
+    assert wh.rows("game_logs") > 0
+    counts = {r["table_name"]: r["rows"] for r in jobs.load_reference_data(spark, feeds, wh).collect()}
+    assert counts == {"teams": 2, "players": 4}
+    assert wh.rows("game_logs") == 0 and wh.read("game_logs").count() == 0
+    assert {t: wh.current(t) for t in derived} == derived
+    jobs.load_reference_data(spark, feeds, wh, cascade=False)
+    assert wh.rows("game_logs") == 0
+
+
 def test_audit_stream_equals_the_batch_report(spark, scratch, landed):
     feeds = FeedPaths(landed)
     raw = feeds.game_logs(spark)
