@@ -158,3 +158,52 @@ SELECT player_id, game_date, points, games_played, pts_avg, pts_roll5 AS pts_rec
   CASE WHEN games_played < 10 THEN 'unscored' WHEN z >= 2 THEN 'hot' WHEN z <= -2 THEN 'cold' ELSE 'normal' END AS status
 FROM z
 """
+
+
+def form_streaks(history: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive games a player spent labelled hot or cold.
+
+    From ``player_form_history``: consecutive games with the same label form
+    one run (the difference of a row number per player and a row number per
+    player and label is constant along a run).  One row per run: first and
+    last game date, games, and the most extreme z-score of the run (highest
+    for hot, lowest for cold).  Both windows are partitioned by player, so the
+    runs need no exchange beyond the history's own.
+    """
+    by_player = Window.partitionBy("player_id").orderBy("game_date")
+    by_label = Window.partitionBy("player_id", "status").orderBy("game_date")
+    runs = history.select(
+        "player_id",
+        "status",
+        "game_date",
+        "pts_zscore",
+        (F.row_number().over(by_player) - F.row_number().over(by_label)).alias("_run"),
+    ).where(F.col("status").isin("hot", "cold"))
+    return runs.groupBy("player_id", "status", "_run").agg(
+        F.min("game_date").alias("start_date"),
+        F.max("game_date").alias("end_date"),
+        F.count(F.lit(1)).alias("games"),
+        F.max("pts_zscore").alias("_max_z"),
+        F.min("pts_zscore").alias("_min_z"),
+    ).select(
+        "player_id",
+        "status",
+        "start_date",
+        "end_date",
+        "games",
+        F.when(F.col("status") == "hot", F.col("_max_z")).otherwise(F.col("_min_z")).alias("peak_zscore"),
+    )
+
+
+FORM_STREAKS_SQL = f"""
+WITH h AS ({PLAYER_FORM_HISTORY_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date)
+          - row_number() OVER (PARTITION BY player_id, status ORDER BY game_date) AS run
+  FROM h
+)
+SELECT player_id, status, min(game_date) AS start_date, max(game_date) AS end_date, count(*) AS games,
+       CASE WHEN status = 'hot' THEN max(pts_zscore) ELSE min(pts_zscore) END AS peak_zscore
+FROM r WHERE status IN ('hot', 'cold')
+GROUP BY player_id, status, run
+"""

@@ -131,6 +131,10 @@ def player_form_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.player_form_history(_stored(spark, data_dir))
 
 
+def form_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.form_streaks(outliers.player_form_history(_stored(spark, data_dir)))
+
+
 def team_form_report(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = _stored(spark, data_dir)
     return teams.team_form_report(logs, outliers.player_outliers(logs), _feeds(data_dir).teams(spark))

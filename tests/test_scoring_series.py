@@ -178,3 +178,30 @@ def test_form_history_ends_where_the_labels_are(logs):
             assert got == (want["games_played"], want["pts_avg"], want["pts_recent5"], want["pts_zscore"], want["status"])
         else:
             assert r["status"] == "unscored"
+
+
+def test_form_streaks_are_maximal_runs(spark):
+    # A made-up player: 12 steady games, then 3 big games, a normal one, 2 big ones.
+    points = [10, 12] * 6 + [40, 40, 40, 11, 40, 40]
+    rows = []
+    for n, p in enumerate(points):
+        row = {c: None for c in schemas.GAME_LOG_COLUMNS}
+        row.update(game_id=f"S{n:03d}", player_id=99, game_date=dt.date(2024, 10, 22) + dt.timedelta(days=n), points=p)
+        rows.append(tuple(row[c] for c in schemas.GAME_LOG_COLUMNS))
+    logs = spark.createDataFrame(rows, schemas.GAME_LOGS)
+    history = {r["game_date"]: r["status"] for r in outliers.player_form_history(logs).collect()}
+    streaks = outliers.form_streaks(outliers.player_form_history(logs)).orderBy("start_date").collect()
+    labels = [history[d] for d in sorted(history)]
+    runs, current = [], None
+    for d, label in zip(sorted(history), labels):
+        if label in ("hot", "cold") and current and current[0] == label and current[2] == d - dt.timedelta(days=1):
+            current[2] = d
+            current[3] += 1
+        else:
+            if current:
+                runs.append(tuple(current))
+            current = [label, d, d, 1] if label in ("hot", "cold") else None
+    if current:
+        runs.append(tuple(current))
+    assert [(r["status"], r["start_date"], r["end_date"], r["games"]) for r in streaks] == runs
+    assert runs, "the made-up series should produce at least one streak"
