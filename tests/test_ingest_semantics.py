@@ -193,3 +193,19 @@ def test_batches_with_and_without_team_column_read_as_one_union(spark, scratch):
     raw.where("seq = 2").write.parquet(os.path.join(folder, "b"))
     got = conform.conform_game_logs(read_raw_game_logs(spark, os.path.join(folder, "*")))
     assert sorted((r["seq"], r["team_id"]) for r in got.collect()) == [(1, None), (2, 6)]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_feed_landed_as_text_formats_conforms_like_parquet(spark, scratch, fmt):
+    import os
+
+    from courtline.sources import read_raw_game_logs
+
+    rows = [raw_row(seq=1), raw_row(seq=2, MIN="34:12", GAME_DATE="Apr 3, 2025", Team_ID=None), raw_row(seq=3, PTS=None)]
+    raw = raw_frame(spark, rows)
+    folder = os.path.join(scratch, fmt)
+    writer = raw.write.option("header", "true") if fmt == "csv" else raw.write
+    writer.format(fmt).save(folder)
+    got = {r["seq"]: r.asDict() for r in conform.conform_game_logs(read_raw_game_logs(spark, folder, fmt)).collect()}
+    want = {r["seq"]: r.asDict() for r in conform.conform_game_logs(raw).collect()}
+    assert got == want
