@@ -17,6 +17,7 @@ from courtline.functions.scalar import (
     season_bounds,
     season_of,
     try_parse_game_date,
+    utc_date,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "season_bounds",
     "season_of",
     "try_parse_game_date",
+    "utc_date",
 ]

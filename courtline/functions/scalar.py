@@ -120,3 +120,12 @@ def season_bounds(season: str) -> tuple[str, str]:
 def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     """True when two values differ, NULL equal to NULL and unequal to any value."""
     return ~_col(a).eqNullSafe(_col(b))
+
+
+def utc_date(ts: str | Column, session_time_zone: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    ``to_date`` on a timestamp uses the session zone; shifting the instant by
+    that zone first makes the session-zone date equal the UTC date.
+    """
+    return F.to_date(F.to_utc_timestamp(_col(ts), session_time_zone))

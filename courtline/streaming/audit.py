@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.functions import try_parse_game_date
+from courtline.functions import try_parse_game_date, utc_date
 from courtline.sources import Warehouse
 from courtline.streaming.game_logs import read_landed_stream
 
@@ -26,7 +26,7 @@ _DELIVERIES_SCHEMA = "day date, game_id string, player_id bigint, seq bigint, ro
 
 def delivery_counts(raw: DataFrame) -> DataFrame:
     """Landed rows folded to one row per (day, game, player, seq)."""
-    day = F.to_date(F.col("fetched_at"))
+    day = utc_date("fetched_at", raw.sparkSession.conf.get("spark.sql.session.timeZone"))
     late = F.coalesce(F.datediff(day, try_parse_game_date("GAME_DATE")) > 1, F.lit(False))
     return (
         raw.select(

@@ -220,3 +220,19 @@ def test_audit_stream_equals_the_batch_report(spark, scratch, landed):
     late = sum(r["late_rows"] for r in got)
     repeats = sum(r["repeat_rows"] for r in got)
     assert (late, repeats) == (2, 1)
+
+
+def test_landing_day_is_the_utc_day_in_any_session_zone(spark):
+    raw = spark.createDataFrame([raw_row(1, 1, 0, 0, 10)], schemas.RAW_GAME_LOGS).withColumn(
+        "fetched_at", F.lit("2024-10-23 23:30:00").cast("timestamp")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            fixed = raw.withColumn("fetched_at", F.lit("2024-10-23 23:30:00").cast("timestamp"))
+            spark.conf.set("spark.sql.session.timeZone", other)
+            (row,) = audit_stream.delivery_counts(fixed).collect()
+            assert row["day"] == dt.date(2024, 10, 23), other
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
