@@ -34,11 +34,9 @@ def try_parse_game_date(c: str | Column) -> Column:
 def parse_game_date(c: str | Column) -> Column:
     """Feed date text to a date; a non-null text that does not parse fails the job."""
     text = _col(c)
-    parsed = try_parse_game_date(text)
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable GAME_DATE: "), text)),
-    ).otherwise(parsed)
+    # The parse runs once; the error branch is reached only when it fails.
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unparseable GAME_DATE: "), text)))
+    return F.coalesce(try_parse_game_date(text), failure.cast("date"))
 
 
 def is_plain_decimal(c: str | Column) -> Column:

@@ -25,6 +25,10 @@ from courtline.sources.warehouse import IntegrityError
 
 COUNTS_SCHEMA = "table_name string, rows bigint"
 
+# game_logs files are written in this order, so Parquet row-group statistics
+# on player_id let a per-player read skip most of each file.
+PLAYER_ORDER = ["player_id", "game_date"]
+
 
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], schema: str = COUNTS_SCHEMA) -> DataFrame:
     return spark.createDataFrame(rows, schema)
@@ -147,7 +151,10 @@ def load_game_logs(
     result = filled_game_logs(merge.merge_aggregate(stored, agg), teams_df)
     filled = Observation("rows_backfilled")
     result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
-    commit = wh.write("game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks())
+    commit = wh.write(
+        "game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks(),
+        sort_within=PLAYER_ORDER,
+    )
     return LoadReport(merge.delivered_rows(agg), int(filled.get.get("n", 0) or 0), commit.rows)
 
 

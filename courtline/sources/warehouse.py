@@ -184,7 +184,9 @@ class Warehouse:
         if columns is not None:
             out = out.select(*columns, *([partition_by] if partition_by else []))
         if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+            # The file writer needs partition values first; leading with them
+            # keeps the requested order inside each partition's files.
+            out = out.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_within)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
