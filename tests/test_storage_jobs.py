@@ -236,3 +236,24 @@ def test_landing_day_is_the_utc_day_in_any_session_zone(spark):
             assert row["day"] == dt.date(2024, 10, 23), other
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_targets_switched_on_later_start_complete(spark, scratch, landed):
+    feeds = FeedPaths(landed)
+    wh = Warehouse(spark, os.path.join(scratch, "stream"))
+    jobs.load_reference_data(spark, feeds, wh, cascade=False)
+    landing = os.path.join(scratch, "landing")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    raw = feeds.game_logs(spark)
+    raw.where("seq % 2 = 0").coalesce(1).write.parquet(landing)
+    logs_only = log_stream.StreamTargets(rolling=False, outliers=False, team_stats=False)
+    log_stream.run_game_log_stream(spark, landing, wh, checkpoint, stored=feeds.stored(spark), targets=logs_only)
+    assert not wh.exists("player_rolling_stats")
+    raw.where("seq % 2 = 1").coalesce(1).write.mode("append").parquet(landing)
+    log_stream.run_game_log_stream(spark, landing, wh, checkpoint)
+    from courtline.operators import metrics
+
+    logs = wh.read("game_logs", schemas.GAME_LOGS)
+    assert sorted(wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS).collect()) == sorted(
+        metrics.rolling_stats(logs).collect()
+    )
