@@ -7,8 +7,12 @@ only NULLs gives NULL, exactly what ``avg`` over ``rowsBetween`` computes.
 All six rolling means share one window specification, so Spark plans a single
 exchange on ``player_id``, one sort and one ``Window`` node.  A following
 aggregation by player reuses that partitioning without another exchange.
-A player's rows are bounded by the games one can play, so no window
-partition grows with the size of the data.
+
+Window partitions stay small however large the table grows: the rolling key
+(player_id, game_date) is checked inside the same pass and must be unique, so
+one player's partition holds at most one row per calendar day covered by the
+data (a few thousand rows for a decade).  More data means more players and
+more partitions, not longer ones.
 """
 
 from __future__ import annotations
