@@ -138,12 +138,8 @@ def validate_raw_game_logs(raw: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(rule).alias("rule"),
-                        F.col(rule).cast("long").alias("failed_rows"),
-                        F.lit(i).alias("_order"),
-                    )
-                    for i, rule in enumerate(VALIDATION_RULES)
+                    F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("long").alias("failed_rows"))
+                    for rule in VALIDATION_RULES
                 ]
             )
         )

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline import schemas
-from courtline.operators import conform, merge
 from courtline.plans import jobs
 from courtline.sources import FeedPaths, Warehouse
 from courtline.sources.warehouse import IntegrityError
