@@ -65,3 +65,18 @@ def test_small_batch_merge_does_not_shuffle_the_stored_table(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, name):
     p = plan(getattr(catalog, name)(spark, small_dir))
     assert not re.search(r"(BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas|MapInPandas)", p)
+
+
+def test_dimension_broadcast_only_within_its_bound(spark):
+    from courtline.operators.joins import broadcast_if_small
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan(facts.join(broadcast_if_small(dim, max_rows=100), "k"))
+        large = plan(facts.join(broadcast_if_small(dim, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large
