@@ -88,3 +88,20 @@ def test_create_tables_keeps_existing_and_creates_absent(spark, scratch):
     again = {r["table_name"]: (r["created"], r["rows"]) for r in jobs.create_tables(spark, wh).collect()}
     assert again == {t: (False, 1 if t == "players" else 0) for t in schemas.STORED_TABLES}
     assert [f.name for f in wh.read("game_logs").schema] == schemas.GAME_LOG_COLUMNS
+
+
+def test_row_counts_kept_and_partitioning_does_not_matter(spark, small_dir):
+    from courtline.operators import conform, metrics, outliers
+    from courtline.sources import FeedPaths
+
+    feeds = FeedPaths(small_dir)
+    stored = feeds.stored(spark)
+    conformed = conform.conform_game_logs(feeds.game_logs(spark))
+    assert metrics.rolling_stats(stored).count() == stored.count()
+    assert merge.backfill_team_ids(conformed, feeds.teams(spark)).count() == conformed.count()
+    one = sorted(outliers.player_outliers(stored.repartition(1)).collect())
+    many = sorted(outliers.player_outliers(stored.repartition(7, "game_id")).collect())
+    assert one == many
+    merged_one = sorted(merge.upsert_game_logs(stored.coalesce(1), conformed.repartition(1)).collect())
+    merged_many = sorted(merge.upsert_game_logs(stored.repartition(5), conformed.repartition(9, "seq")).collect())
+    assert merged_one == merged_many
