@@ -102,21 +102,34 @@ def merged_game_logs(stored: DataFrame, batch: DataFrame, teams_df: DataFrame) -
     return filled_game_logs(merge.merge_deliveries(stored, batch), teams_df)
 
 
-def filled_game_logs(merged: DataFrame, teams_df: DataFrame) -> DataFrame:
-    """Merged rows with team ids filled and the flags used by checks and audits."""
+def filled_game_logs(merged: DataFrame, teams_df: DataFrame, players_df: DataFrame | None = None) -> DataFrame:
+    """Merged rows with team ids filled and the flags used by checks and audits.
+
+    ``_team_known`` (and, with ``players_df``, ``_player_known``) mark rows
+    whose reference is a listed team (player); both lists are broadcast after
+    a bounded count.
+    """
     filled = merge.backfill_team_ids(merged, teams_df, flag_column="_filled")
-    team_dim = teams_df if "team_id" in teams_df.columns else dimensions.teams_dimension(teams_df)
-    known = broadcast_if_small(team_dim.select("team_id").distinct().withColumn("_team_known", F.lit(True)))
-    return filled.join(known, "team_id", "left")
+    team_ids = teams_df.select(F.col("team_id") if "team_id" in teams_df.columns else F.col("id").alias("team_id"))
+    known = broadcast_if_small(team_ids.distinct().withColumn("_team_known", F.lit(True)))
+    out = filled.join(known, "team_id", "left")
+    if players_df is not None:
+        ids = players_df.select(F.col("player_id") if "player_id" in players_df.columns else F.col("id").alias("player_id"))
+        listed = broadcast_if_small(ids.distinct().withColumn("_player_known", F.lit(True)))
+        out = out.join(listed, "player_id", "left")
+    return out
 
 
-def game_log_checks() -> dict[str, Column]:
+def game_log_checks(check_players: bool = False) -> dict[str, Column]:
     """Violations that must stop a game_logs write."""
-    return {
+    checks_ = {
         "null_key": F.col("game_id").isNull() | F.col("player_id").isNull(),
         "unknown_team": F.col("team_id").isNotNull() & F.col("_team_known").isNull(),
         "too_long": _too_long({"game_id": 20, "matchup": 20, "win_loss": 1}),
     }
+    if check_players:
+        checks_["unknown_player"] = F.col("_player_known").isNull()
+    return checks_
 
 
 def load_game_logs(
@@ -128,12 +141,15 @@ def load_game_logs(
     players: DataFrame | None = None,
     teams_df: DataFrame | None = None,
     validate: bool = True,
+    check_players: bool = False,
 ) -> LoadReport:
     """The ingestion job: validate, conform, keep active players, merge, backfill, write.
 
     ``stored`` defaults to the warehouse's current game_logs.  The new table
     goes to a new location and replaces the old one only when its checks
-    pass.  The backfill and write counts are observed in the write's final
+    pass: keys present, team references listed, lengths within limits and,
+    with ``check_players``, every player listed (off by default because a
+    stored table may keep rows of players no longer on the list).  The backfill and write counts are observed in the write's final
     stage, where Spark applies each partition's metrics once.
     """
     raw = feeds.game_logs(spark)
@@ -148,11 +164,11 @@ def load_game_logs(
     # The batch aggregate is checkpointed, so the delivered-row count read from
     # it is exact even when tasks are retried.
     agg = merge.aggregate_batch(batch)
-    result = filled_game_logs(merge.merge_aggregate(stored, agg), teams_df)
+    result = filled_game_logs(merge.merge_aggregate(stored, agg), teams_df, players if check_players else None)
     filled = Observation("rows_backfilled")
     result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
     commit = wh.write(
-        "game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks(),
+        "game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks(check_players),
         sort_within=PLAYER_ORDER,
     )
     return LoadReport(merge.delivered_rows(agg), int(filled.get.get("n", 0) or 0), commit.rows)
@@ -377,6 +393,7 @@ def daily_refresh(
             players=wh.read("players", schemas.PLAYERS),
             teams_df=wh.read("teams", schemas.TEAMS),
             validate=False,
+            check_players=True,
         ),
         loaded,
     )

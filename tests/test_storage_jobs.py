@@ -256,3 +256,22 @@ def test_targets_switched_on_later_start_complete(spark, scratch, landed):
     assert sorted(wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS).collect()) == sorted(
         metrics.rolling_stats(logs).collect()
     )
+
+
+def test_game_logs_write_stops_on_unknown_references(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    logs = _logs(spark, [("a", 1, dt.date(2024, 11, 1)), ("b", 7, dt.date(2024, 11, 1))])
+    teams = spark.createDataFrame([(1, "AAA")], "id bigint, abbreviation string")
+    players = spark.createDataFrame([(1,)], "id bigint")
+    with pytest.raises(IntegrityError, match="unknown_player"):
+        wh.write(
+            "game_logs", jobs.filled_game_logs(logs, teams, players), "t",
+            columns=schemas.GAME_LOG_COLUMNS, checks=jobs.game_log_checks(check_players=True),
+        )
+    unknown_team = logs.withColumn("team_id", F.lit(99).cast("long"))
+    with pytest.raises(IntegrityError, match="unknown_team"):
+        wh.write(
+            "game_logs", jobs.filled_game_logs(unknown_team, teams), "t",
+            columns=schemas.GAME_LOG_COLUMNS, checks=jobs.game_log_checks(),
+        )
+    assert not wh.exists("game_logs")
