@@ -231,3 +231,62 @@ SEASON_SUMMARY_BY_SEASON_SQL = (
     .replace("GROUP BY player_id", "GROUP BY player_id, season")
     .replace("AS min_avg\n", "AS min_avg,\n  season\n")
 )
+
+
+def rolling_stats_by_team_stint(game_logs: DataFrame) -> DataFrame:
+    """Rolling means whose frames restart when a player's team changes.
+
+    A stint is a maximal run of a player's games (by date, then game id) with
+    the same team; a game whose team is unknown (NULL) stays in the current
+    stint, and games before the first known team form stint 0 with a NULL
+    team.  Adds ``team_id`` (the stint's team) and ``stint`` (0, 1, 2, ... per
+    player).  All windows are partitioned by player, so this is one exchange.
+    """
+    w = _player_order(["player_id"])
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    team = F.last("team_id", ignorenulls=True).over(running)
+    with_team = game_logs.select(*[c for c in game_logs.columns if c != "team_id"], team.alias("team_id"))
+    changed = ~F.lag("team_id").over(w).eqNullSafe(F.col("team_id")) & F.lag("game_date").over(w).isNotNull()
+    stints = with_team.withColumn("stint", F.sum(changed.cast("int")).over(running).cast("int"))
+    rolled = with_rolling_means(stints, ["player_id", "stint"])
+    return rolled.select(*schemas.ROLLING_COLUMNS, "team_id", "stint")
+
+
+ROLLING_STATS_BY_TEAM_STINT_SQL = """
+WITH t AS (
+  SELECT *, last_value(team_id IGNORE NULLS) OVER (
+           PARTITION BY player_id ORDER BY game_date, game_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+         ) AS stint_team
+  FROM stored_game_logs
+),
+c AS (
+  SELECT *, CASE WHEN lag(game_date) OVER (PARTITION BY player_id ORDER BY game_date, game_id) IS NOT NULL
+                  AND lag(stint_team) OVER (PARTITION BY player_id ORDER BY game_date, game_id) IS DISTINCT FROM stint_team
+                 THEN 1 ELSE 0 END AS changed
+  FROM t
+),
+s AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY player_id ORDER BY game_date, game_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS stint
+  FROM c
+),
+w AS (
+  SELECT player_id, game_date, points, rebounds, assists, stint_team, stint,
+    avg(points)   OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS p5,
+    avg(rebounds) OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS r5,
+    avg(assists)  OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS a5,
+    avg(points)   OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS p10,
+    avg(rebounds) OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS r10,
+    avg(assists)  OVER (PARTITION BY player_id, stint ORDER BY game_date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS a10
+  FROM s
+)
+SELECT player_id, game_date, points, rebounds, assists,
+  round_even(p5 * 100, 0) / 100 + 0.0 AS pts_roll5,
+  round_even(r5 * 100, 0) / 100 + 0.0 AS reb_roll5,
+  round_even(a5 * 100, 0) / 100 + 0.0 AS ast_roll5,
+  round_even(p10 * 100, 0) / 100 + 0.0 AS pts_roll10,
+  round_even(r10 * 100, 0) / 100 + 0.0 AS reb_roll10,
+  round_even(a10 * 100, 0) / 100 + 0.0 AS ast_roll10,
+  stint_team AS team_id, stint
+FROM w
+"""

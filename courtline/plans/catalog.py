@@ -102,6 +102,10 @@ def rolling_stats_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rolling_stats_by_season(_stored(spark, data_dir))
 
 
+def rolling_stats_by_team_stint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.rolling_stats_by_team_stint(_stored(spark, data_dir))
+
+
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.season_summary(_stored(spark, data_dir))
 

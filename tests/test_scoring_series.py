@@ -205,3 +205,17 @@ def test_form_streaks_are_maximal_runs(spark):
         runs.append(tuple(current))
     assert [(r["status"], r["start_date"], r["end_date"], r["games"]) for r in streaks] == runs
     assert runs, "the made-up series should produce at least one streak"
+
+
+def test_team_stints_restart_frames(spark):
+    teams = [None, 1, 1, None, 2, 2, 1]
+    points = [5, 10, 20, 30, 40, 50, 60]
+    rows = []
+    for n, (t, p) in enumerate(zip(teams, points)):
+        row = {c: None for c in schemas.GAME_LOG_COLUMNS}
+        row.update(game_id=f"T{n:03d}", player_id=77, team_id=t, points=p,
+                   game_date=dt.date(2024, 11, 1) + dt.timedelta(days=n))
+        rows.append(tuple(row[c] for c in schemas.GAME_LOG_COLUMNS))
+    got = metrics.rolling_stats_by_team_stint(spark.createDataFrame(rows, schemas.GAME_LOGS)).orderBy("game_date").collect()
+    assert [(r["team_id"], r["stint"]) for r in got] == [(None, 0), (1, 1), (1, 1), (1, 1), (2, 2), (2, 2), (1, 3)]
+    assert [r["pts_roll5"] for r in got] == [5.0, 10.0, 15.0, 20.0, 40.0, 45.0, 60.0]
