@@ -177,3 +177,38 @@ FROM ({outliers.PLAYER_OUTLIERS_SQL}) o JOIN cur USING (player_id) JOIN raw_team
 GROUP BY t.full_name
 ORDER BY hot DESC, cold ASC, team
 """
+
+
+def opponent_splits(game_logs: DataFrame) -> DataFrame:
+    """Per player, opponent and venue: games, scored games, mean points and wins.
+
+    The matchup reads 'AAA vs. BBB' for a home game and 'AAA @ BBB' for an
+    away game against BBB; any other middle token leaves the venue NULL.  One
+    aggregation with map-side partial aggregation.
+    """
+    middle = F.split_part(F.col("matchup"), F.lit(" "), F.lit(2))
+    venue = F.when(middle == "vs.", "home").when(middle == "@", "away")
+    opponent = F.nullif(F.split_part(F.col("matchup"), F.lit(" "), F.lit(3)), F.lit(""))
+    return (
+        game_logs.select("player_id", "points", "win_loss", opponent.alias("opponent"), venue.alias("venue"))
+        .groupBy("player_id", "opponent", "venue")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count("points").cast("int").alias("games_played"),
+            round_half_even(F.avg("points"), 3).alias("pts_avg"),
+            F.count_if(F.col("win_loss") == "W").alias("wins"),
+        )
+    )
+
+
+OPPONENT_SPLITS_SQL = """
+SELECT player_id,
+       nullif(split_part(matchup, ' ', 3), '') AS opponent,
+       CASE split_part(matchup, ' ', 2) WHEN 'vs.' THEN 'home' WHEN '@' THEN 'away' END AS venue,
+       count(*) AS games,
+       CAST(count(points) AS INTEGER) AS games_played,
+       round_even(avg(points) * 1000, 0) / 1000 + 0.0 AS pts_avg,
+       count(*) FILTER (WHERE win_loss = 'W') AS wins
+FROM stored_game_logs
+GROUP BY ALL
+"""

@@ -209,6 +209,10 @@ def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_stats(_stored(spark, data_dir), _feeds(data_dir).teams(spark))
 
 
+def opponent_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.opponent_splits(_stored(spark, data_dir))
+
+
 def team_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.team_stats_approx(_stored(spark, data_dir), _feeds(data_dir).teams(spark))
 

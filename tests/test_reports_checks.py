@@ -115,3 +115,15 @@ def test_column_domain_check(spark):
         ("raw_game_logs", "WL", "WW"),
         ("raw_game_logs", "GAME_DATE", "Octember 1"),
     }
+
+
+def test_opponent_splits_read_venue_and_opponent(spark):
+    rows = [("g1", 10, 1, 20), ("g2", 10, 1, None), ("g3", 10, 1, 7)]
+    logs = logs_frame(spark, rows)
+    matchups = {"g1": "AAA vs. BBB", "g2": "AAA @ BBB", "g3": "AAA v BBB"}
+    logs = logs.withColumn(
+        "matchup", F.when(F.col("game_id") == "g1", matchups["g1"]).when(F.col("game_id") == "g2", matchups["g2"]).otherwise(matchups["g3"])
+    )
+    got = {(r["opponent"], r["venue"]): (r["games"], r["games_played"], r["pts_avg"], r["wins"])
+           for r in teams.opponent_splits(logs).collect()}
+    assert got == {("BBB", "home"): (1, 1, 20.0, 1), ("BBB", "away"): (1, 0, None, 1), ("BBB", None): (1, 1, 7.0, 1)}
