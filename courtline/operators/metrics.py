@@ -290,3 +290,27 @@ SELECT player_id, game_date, points, rebounds, assists,
   stint_team AS team_id, stint
 FROM w
 """
+
+
+def monthly_consistency(game_logs: DataFrame) -> DataFrame:
+    """Per player and game month ('YYYY-MM'): scored games, mean and spread of points.
+
+    The same definitions and rounding as ``season_summary``, restricted to
+    the points columns, so a month's coefficient of variation can be set
+    beside the season's.
+    """
+    monthly = game_logs.withColumn("month", F.date_format("game_date", "yyyy-MM"))
+    return season_summary(monthly, by=["month"]).select(
+        "player_id", "month", "games_played", "pts_avg", "pts_std", "pts_consistency"
+    )
+
+
+MONTHLY_CONSISTENCY_SQL = """
+SELECT player_id, strftime(game_date, '%Y-%m') AS month,
+  CAST(count(points) AS INTEGER) AS games_played,
+  round_even(avg(points) * 1000, 0) / 1000 + 0.0 AS pts_avg,
+  round_even(stddev_samp(points) * 1000, 0) / 1000 + 0.0 AS pts_std,
+  round_even(CASE WHEN avg(points) > 0 THEN stddev_samp(points) / avg(points) END * 1000, 0) / 1000 + 0.0 AS pts_consistency
+FROM stored_game_logs
+GROUP BY ALL
+"""

@@ -114,6 +114,10 @@ def season_summary_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.season_summary_by_season(_stored(spark, data_dir))
 
 
+def monthly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.monthly_consistency(_stored(spark, data_dir))
+
+
 def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.latest_form_from_logs(_stored(spark, data_dir))
 
