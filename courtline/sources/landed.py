@@ -79,6 +79,14 @@ class FeedPaths:
     def __init__(self, root: str, fmt: str = "parquet"):
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._frames: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """Each feed's DataFrame is built once per instance, so its files are
+        listed and its footers merged once however often a job reads it."""
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
@@ -100,13 +108,13 @@ class FeedPaths:
         return self._path("stored_game_logs")
 
     def teams(self, spark: SparkSession) -> DataFrame:
-        return read_raw_teams(spark, self.raw_teams, self.fmt)
+        return self._once("teams", lambda: read_raw_teams(spark, self.raw_teams, self.fmt))
 
     def players(self, spark: SparkSession) -> DataFrame:
-        return read_raw_players(spark, self.raw_players, self.fmt)
+        return self._once("players", lambda: read_raw_players(spark, self.raw_players, self.fmt))
 
     def game_logs(self, spark: SparkSession) -> DataFrame:
-        return read_raw_game_logs(spark, self.raw_game_logs, self.fmt)
+        return self._once("game_logs", lambda: read_raw_game_logs(spark, self.raw_game_logs, self.fmt))
 
     def stored(self, spark: SparkSession) -> DataFrame:
-        return read_stored_game_logs(spark, self.stored_game_logs)
+        return self._once("stored", lambda: read_stored_game_logs(spark, self.stored_game_logs))
