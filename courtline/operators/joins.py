@@ -14,8 +14,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows), so it costs one small job over the dimension, never the fact table.
+    The check counts the rows in parallel, one number from each partition, so
+    it costs one small job over the dimension, never the fact table.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
