@@ -118,7 +118,7 @@ class LicenceClassifier:
 
     def probabilities(self, features: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
         """Each row's class probabilities; a row without words is ordinary text."""
-        scores = np.stack([np.bincount(rows, w[features], minlength=n_rows) for w in self.weights.T], axis=1)
+        scores = np.stack([np.bincount(rows, w[features], minlength=n_rows) for w in self.weights.T], axis=1).astype(float)
         counts = np.bincount(rows, minlength=n_rows)
         scores /= np.sqrt(np.maximum(1, counts))[:, None]
         scores[counts == 0, -1] = 30

@@ -85,14 +85,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         trees = table["tree"].to_numpy()
         labels = _matrix(table["label"], TREE_SLOTS * 4)[:, : MIN_DEPTH * 4]
         sketches = _matrix(table["sketch"], SKETCH_SLOTS)
+        joined: list[np.ndarray] = []
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            later = np.arange(max(step, fresh), len(ids))
+            later = np.arange(step, len(ids))
             earlier = later - step
             near = (trees[later] == trees[earlier]) & (labels[later] == labels[earlier]).all(axis=1)
             near &= 100 * np.minimum(sizes[later], sizes[earlier]) >= percent * np.maximum(sizes[later], sizes[earlier])
-            later, earlier = later[near], earlier[near]
-            alike = (sketches[later] == sketches[earlier]).mean(axis=1) >= least
-            a, b = ids[later[alike]], ids[earlier[alike]]
+            near[near] = (sketches[later[near]] == sketches[earlier[near]]).mean(axis=1) >= least
+            # A pair that nearer pairs already connect adds nothing to its family.
+            known = joined[0][step - 1 :] & joined[-1][:-1] if joined else np.zeros(len(near), bool)
+            joined.append(near | known)
+            new = near & ~known & (later >= fresh)
+            a, b = ids[later[new]], ids[earlier[new]]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
         kept = table.slice(max(0, table.num_rows - NEIGHBOURS))
 

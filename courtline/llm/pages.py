@@ -2,7 +2,7 @@
 
 Elements whose name or class says that they are no article text (menus, forms,
 adverts, comments and so on) are left out.  Of the rest, every element subtree
-but the article's own paragraphs is hashed, and Spark counts on how many
+but paragraphs and the article's own lists and tables is hashed, and Spark counts on how many
 different pages of a host each hash occurs.  Subtrees that recur are the site's
 template and are deleted, whatever their mark-up is called.  What is left of the
 article, or of the page if it marks none, is the text.
@@ -46,6 +46,8 @@ NO_TEXT_WORDS = frozenset(
 )
 NO_TEXT_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 ARTICLE_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
+# Single paragraphs are text even where many pages of a site share them.
+PARAGRAPHS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 PAGE = frozenset(("", "html", "body"))
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -126,7 +128,7 @@ class Page(HTMLParser):
             tag, held = self.tags[node], inside.get(self.parents[node])
             if held is None or dropped[node] or (tag == "header" and not root):
                 continue
-            fixed = tag in INLINE or tag in PAGE or (root and tag in ARTICLE_TEXT)
+            fixed = tag in INLINE or tag in PAGE or tag in PARAGRAPHS or (root and tag in ARTICLE_TEXT)
             inside[node] = held if fixed else (*held, node)
         found: list[tuple[tuple[int, ...], list[str]]] = []
         for node, text in self.texts:
@@ -170,7 +172,10 @@ _PARTS = pa.list_(pa.struct([("text", pa.string()), ("keys", pa.list_(pa.int64()
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = [[{"text": t, "keys": k} for t, k in Page(html or "").parts()] for html in batch.column("html").to_pylist()]
-        yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(parts, _PARTS)], ["page_id", "url", "parts"])
+        keys = [sorted({key for part in page for key in part["keys"]}) for page in parts]
+        wholes = [xxhash.xxh3_64_intdigest("\0".join(p["text"] for p in page).encode("utf-8", "replace")) - (1 << 63) for page in parts]
+        columns = [batch.column("page_id"), batch.column("url"), pa.array(wholes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.record_batch([*columns, pa.array(parts, _PARTS)], ["page_id", "url", "page", "keys", "parts"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -185,13 +190,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     parsed = scratch_location(spark, "pages")
-    schema = "page_id long, url string, parts array<struct<text string, keys array<long>>>"
+    schema = "page_id long, url string, page long, keys array<long>, parts array<struct<text string, keys array<long>>>"
     pages.select("page_id", "url", "html").mapInArrow(_parse, schema).write.parquet(parsed)
     pages = spark.read.schema(schema).parquet(parsed)
 
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    held = pages.select("page_id", host.alias("host"), F.xxhash64("parts.text").alias("page"), F.array_distinct(F.flatten("parts.keys")).alias("keys"))
-    held = held.where("host IS NOT NULL").select("page_id", "host", "page", F.explode("keys").alias("key"))
+    held = pages.where(F.size("keys") > 0).select("page_id", host.alias("host"), "page", F.explode("keys").alias("key")).where("host IS NOT NULL")
     pages_with = held.select("host", "key", "page").distinct().groupBy("host", "key").count()
     recurring = pages_with.where(F.col("count") >= TEMPLATE_PAGES).select("host", "key")
     templates = held.join(recurring, ["host", "key"]).groupBy("page_id").agg(F.collect_set("key").alias("template"))
