@@ -20,6 +20,7 @@ from courtline.functions import (
 )
 from courtline.operators.dimensions import active_players, players_dimension
 from courtline.operators.joins import broadcast_if_small
+from courtline.sources.landed import files_missing_columns
 
 
 class MissingColumnError(ValueError):
@@ -155,6 +156,12 @@ class ValidationError(RuntimeError):
     """The landed feed failed the validation gate."""
 
 
+def enforce_complete_files(raw: DataFrame) -> None:
+    """Stop a load in which a file lacks a required column, before its NULLs replace stored values."""
+    if missing := files_missing_columns(raw):
+        raise MissingColumnError(f"landed files lack required columns: {missing[:20]}")
+
+
 def enforce_validation(report: DataFrame) -> None:
     """Stop the load when a rule does not pass (collects at most five rows)."""
     failed = [r for r in report.collect() if not r["passed"]]

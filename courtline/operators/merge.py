@@ -6,13 +6,11 @@ delivery, NULLs included, while the other 13 columns keep their first value:
 the stored row when there is one, else the earliest delivery.  Keys only in
 the stored table pass through.
 
-Rows are picked by ordering structs with ``min_by``/``max_by``.  A batch of
-bounded size is aggregated per key and broadcast, so the stored table streams
-through a hash join and is never shuffled.  Past the bound the merge is one
-``groupBy`` on the key over the union of stored and delivered rows; partial
-aggregation collapses repeated deliveries and exact copies on the map side,
-so a key delivered many times costs no more in the exchange than one
-delivered once.
+The batch is first reduced to one row per key.  A batch of bounded size is
+then broadcast, so the stored table streams through a hash join and is never
+shuffled; past the bound both sides meet in one full outer join on the key.
+Either way each stored row is merged with its key's delivery, so repeated or
+NULL keys in the stored table give the same rows at any batch size.
 
 ``merge_deliveries`` also returns the ordering columns, so a streaming merge
 can keep them with the table and apply batches one at a time, in any order
@@ -38,11 +36,12 @@ def _stored_side(stored: DataFrame) -> DataFrame:
     """Stored rows rank before every delivery for the kept columns and after none for the five."""
     cols = [F.col(c) for c in schemas.GAME_LOG_COLUMNS]
     if all(c in stored.columns for c in STATE_COLUMNS):
-        state = [F.col(c) for c in STATE_COLUMNS]
+        # Files written before the table kept its ordering columns read NULL there.
+        state = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in STATE_COLUMNS]
     else:
         zero = F.lit(0).cast("long")
         state = [zero.alias("_kept_rank"), zero.alias("_kept_seq"), zero.alias("_last_rank"), zero.alias("_last_seq")]
-    return stored.select(*cols, *state, F.lit(True).alias("_from_stored"))
+    return stored.select(*cols, *state)
 
 
 def _batch_side(batch: DataFrame) -> DataFrame:
@@ -54,11 +53,10 @@ def _batch_side(batch: DataFrame) -> DataFrame:
         seq.alias("_kept_seq"),
         one.alias("_last_rank"),
         seq.alias("_last_seq"),
-        F.lit(False).alias("_from_stored"),
     )
 
 
-# A delivery batch with at most this many distinct keys is merged by
+# A delivery batch with at most this many rows is merged by
 # broadcasting its per-key aggregate (about 200 bytes a key) to the tasks
 # scanning the stored table, which is then never shuffled; larger batches
 # use the shuffle merge.
@@ -74,99 +72,53 @@ def _batch_aggregate(batch_side: DataFrame) -> DataFrame:
         F.min(kept_order).alias("_b_kept_order"),
         F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_b_corr"),
         F.max(last_order).alias("_b_last_order"),
-        F.count(F.lit(1)).alias("_b_rows"),
     )
 
 
-def delivered_rows(agg: DataFrame) -> int:
-    """Rows of the batch behind an aggregate, repeats and copies included."""
-    return int(agg.agg(F.sum("_b_rows")).collect()[0][0] or 0)
-
-
-def _aggregate_as_rows(agg: DataFrame) -> DataFrame:
-    """The batch aggregate back in the row layout of ``_batch_side``."""
-    return agg.select(
-        *[
-            F.col(c) if c in KEY else F.col(f"_b_kept.{c}").alias(c) if c in schemas.KEPT else F.col(f"_b_corr.{c}").alias(c)
-            for c in schemas.GAME_LOG_COLUMNS
-        ],
-        F.col("_b_kept_order._kept_rank").alias("_kept_rank"),
-        F.col("_b_kept_order._kept_seq").alias("_kept_seq"),
-        F.col("_b_last_order._last_rank").alias("_last_rank"),
-        F.col("_b_last_order._last_seq").alias("_last_seq"),
-        F.lit(False).alias("_from_stored"),
-    )
-
-
-def _shuffle_merge(stored_side: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    both = stored_side.unionByName(batch_rows)
+def _merge(stored_side: DataFrame, agg: DataFrame, how: str) -> DataFrame:
+    """Stored rows joined to their key's delivery; with ``full_outer`` also the keys that only the batch has."""
     kept_order = F.struct("_kept_rank", "_kept_seq")
     last_order = F.struct("_last_rank", "_last_seq")
-    from_stored = F.col("_from_stored")
-    merged = both.groupBy(*KEY).agg(
-        F.min_by(F.struct(*schemas.KEPT), kept_order).alias("_kept"),
-        F.min(kept_order).alias("_kept_order"),
-        F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_corr"),
-        F.max(last_order).alias("_last_order"),
-        F.max(from_stored.cast("int")).alias("_in_stored"),
-        F.max((~from_stored).cast("int")).alias("_in_batch"),
-        F.first(F.when(from_stored, F.struct(*schemas.CORRECTABLE)), ignorenulls=True).alias("_stored_correctable"),
-    )
-    return merged.select(
-        *[
-            F.col(c) if c in KEY else F.col(f"_kept.{c}") if c in schemas.KEPT else F.col(f"_corr.{c}")
-            for c in schemas.GAME_LOG_COLUMNS
-        ],
-        F.col("_kept_order._kept_rank").alias("_kept_rank"),
-        F.col("_kept_order._kept_seq").alias("_kept_seq"),
-        F.col("_last_order._last_rank").alias("_last_rank"),
-        F.col("_last_order._last_seq").alias("_last_seq"),
-        (F.col("_in_stored") == 1).alias("_in_stored"),
-        (F.col("_in_batch") == 1).alias("_in_batch"),
-        "_stored_correctable",
+    joined = stored_side.withColumn("_in_stored", F.lit(True)).join(agg, KEY, how)
+    in_stored = F.coalesce("_in_stored", F.lit(False))
+    in_batch = F.col("_b_kept_order").isNotNull()
+    take_kept = in_batch & (~in_stored | (F.col("_b_kept_order") < kept_order))
+    take_last = in_batch & (~in_stored | (F.col("_b_last_order") >= last_order))
+
+    def value(c: str) -> Column:
+        if c in KEY:
+            return F.col(c)
+        if c in schemas.KEPT:
+            return F.when(take_kept, F.col(f"_b_kept.{c}")).otherwise(F.col(c)).alias(c)
+        return F.when(take_last, F.col(f"_b_corr.{c}")).otherwise(F.col(c)).alias(c)
+
+    def order(taken: Column, delivered: str, c: str) -> Column:
+        return F.when(taken, F.col(f"{delivered}.{c}")).otherwise(F.col(c)).alias(c)
+
+    return joined.select(
+        *[value(c) for c in schemas.GAME_LOG_COLUMNS],
+        order(take_kept, "_b_kept_order", "_kept_rank"),
+        order(take_kept, "_b_kept_order", "_kept_seq"),
+        order(take_last, "_b_last_order", "_last_rank"),
+        order(take_last, "_b_last_order", "_last_seq"),
+        in_stored.alias("_in_stored"),
+        in_batch.alias("_in_batch"),
+        F.when(in_stored, F.struct(*schemas.CORRECTABLE)).alias("_stored_correctable"),
     )
 
 
 def _broadcast_merge(stored_side: DataFrame, agg: DataFrame) -> DataFrame:
-    """Merge a small batch aggregate into stored rows whose keys are unique.
+    """Merge a small batch aggregate without shuffling the stored table.
 
-    Stored rows stream past a broadcast of the aggregate (no exchange of the
-    stored table); delivered keys the stored table lacks are found by a
-    key-only semi join against the same broadcast and appended.
+    Stored rows stream past a broadcast of the aggregate; delivered keys the
+    stored table lacks are found by a key-only semi join against the same
+    broadcast and appended.  The keys found are distinct, so they are at most
+    as many as the batch's.
     """
     small = F.broadcast(agg)
-    kept_order = F.struct("_kept_rank", "_kept_seq")
-    last_order = F.struct("_last_rank", "_last_seq")
-    joined = stored_side.join(small, KEY, "left")
-    matched = F.col("_b_kept_order").isNotNull()
-    take_batch_kept = matched & (F.col("_b_kept_order") < kept_order)
-    take_batch_corr = matched & (F.col("_b_last_order") >= last_order)
-    updated = joined.select(
-        *[
-            F.col(c)
-            if c in KEY
-            else F.when(take_batch_kept, F.col(f"_b_kept.{c}")).otherwise(F.col(c)).alias(c)
-            if c in schemas.KEPT
-            else F.when(take_batch_corr, F.col(f"_b_corr.{c}")).otherwise(F.col(c)).alias(c)
-            for c in schemas.GAME_LOG_COLUMNS
-        ],
-        F.when(take_batch_kept, F.col("_b_kept_order._kept_rank")).otherwise(F.col("_kept_rank")).alias("_kept_rank"),
-        F.when(take_batch_kept, F.col("_b_kept_order._kept_seq")).otherwise(F.col("_kept_seq")).alias("_kept_seq"),
-        F.when(take_batch_corr, F.col("_b_last_order._last_rank")).otherwise(F.col("_last_rank")).alias("_last_rank"),
-        F.when(take_batch_corr, F.col("_b_last_order._last_seq")).otherwise(F.col("_last_seq")).alias("_last_seq"),
-        F.lit(True).alias("_in_stored"),
-        matched.alias("_in_batch"),
-        F.struct(*schemas.CORRECTABLE).alias("_stored_correctable"),
-    )
-    existing = stored_side.select(*KEY).join(small.select(*KEY), KEY, "left_semi")
-    fresh = (
-        _aggregate_as_rows(agg.join(F.broadcast(existing), KEY, "left_anti"))
-        .drop("_from_stored")
-        .withColumn("_in_stored", F.lit(False))
-        .withColumn("_in_batch", F.lit(True))
-        .withColumn("_stored_correctable", F.lit(None).cast(updated.schema["_stored_correctable"].dataType))
-    )
-    return updated.unionByName(fresh)
+    existing = stored_side.select(*KEY).join(small.select(*KEY), KEY, "left_semi").distinct()
+    fresh = agg.join(F.broadcast(existing), KEY, "left_anti")
+    return _merge(stored_side, small, "left").unionByName(_merge(stored_side.limit(0), fresh, "full_outer"))
 
 
 def aggregate_batch(batch: DataFrame) -> DataFrame:
@@ -179,16 +131,6 @@ def aggregate_batch(batch: DataFrame) -> DataFrame:
     return _batch_aggregate(_batch_side(batch)).checkpoint(eager=True)
 
 
-def merge_aggregate(
-    stored: DataFrame, agg: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
-) -> DataFrame:
-    """Merge a batch aggregate (from ``aggregate_batch``) into ``stored``."""
-    stored_side = _stored_side(stored)
-    if broadcast_rows is not None and agg.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return _broadcast_merge(stored_side, agg)
-    return _shuffle_merge(stored_side, _aggregate_as_rows(agg))
-
-
 def merge_deliveries(
     stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
 ) -> DataFrame:
@@ -199,14 +141,14 @@ def merge_deliveries(
     stats, for change reporting).  Callers select what they need; Catalyst
     prunes the columns nobody reads.
 
-    The batch is first reduced to one row per key and checkpointed, so it is
-    computed once whatever follows.  When that aggregate has at most
-    ``broadcast_rows`` keys it is broadcast and the stored table, whose keys
-    are unique, is not shuffled; otherwise (or with ``broadcast_rows=None``)
-    stored rows and the aggregate are grouped by key in one shuffle.  Both
-    paths give the same rows.
+    A batch of at most ``broadcast_rows`` rows is reduced to one row per key,
+    checkpointed (it is read twice) and broadcast; a larger one (or any, with
+    ``broadcast_rows=None``) is joined in one shuffle.  Both give the same rows.
     """
-    return merge_aggregate(stored, aggregate_batch(batch), broadcast_rows)
+    stored_side = _stored_side(stored)
+    if broadcast_rows is not None and batch.count() <= broadcast_rows:
+        return _broadcast_merge(stored_side, aggregate_batch(batch))
+    return _merge(stored_side, _batch_aggregate(_batch_side(batch)), "full_outer")
 
 
 def upsert_game_logs(

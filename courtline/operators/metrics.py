@@ -37,7 +37,7 @@ def _player_order(partition: list[str]) -> Window:
 
 
 def _checked_game_date(w: Window) -> Column:
-    """``game_date``, failing the job on a NULL date or a player's repeated date.
+    """``game_date``, failing the job on a NULL player or date or a player's repeated date.
 
     Rows are ordered by date within a player, so a repeated date is always
     next to its twin and ``lag`` over the same window finds it without another
@@ -46,11 +46,11 @@ def _checked_game_date(w: Window) -> Column:
     date = F.col("game_date")
     repeated = F.coalesce(F.lag(date).over(w) == date, F.lit(False))
     return F.when(
-        date.isNull() | repeated,
+        F.col("player_id").isNull() | date.isNull() | repeated,
         F.raise_error(
             F.concat(
                 F.lit("rolling key violated for player_id="),
-                F.col("player_id").cast("string"),
+                F.coalesce(F.col("player_id").cast("string"), F.lit("NULL")),
                 F.lit(" game_date="),
                 F.coalesce(date.cast("string"), F.lit("NULL")),
             )

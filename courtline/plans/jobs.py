@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline import schemas
 from courtline.operators import checks, conform, dimensions, merge, metrics, outliers, reports, teams
@@ -41,6 +42,18 @@ def _too_long(limits: dict[str, int]) -> Column:
     return cond
 
 
+# Stored tables of games are split by game month, so that a stream can replace
+# the months it touches.  Besides its own columns game_logs keeps which delivery
+# each value came from.
+MONTH = "_month"
+LOG_STATE = T.StructType(list(schemas.GAME_LOGS.fields) + [T.StructField(c, T.LongType()) for c in merge.STATE_COLUMNS])
+
+
+def game_month(date_col: str = "game_date") -> Column:
+    """Partition value of a game row: 'YYYY-MM', or 'none' without a date."""
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
+
+
 # --- dimensions --------------------------------------------------------------------------
 
 
@@ -132,6 +145,12 @@ def game_log_checks(check_players: bool = False) -> dict[str, Column]:
     return checks_
 
 
+def validate_feed(raw: DataFrame) -> None:
+    """Stop a load whose feed breaks a rule or has a file without a required column."""
+    conform.enforce_validation(conform.validate_raw_game_logs(raw))
+    conform.enforce_complete_files(raw)
+
+
 def load_game_logs(
     spark: SparkSession,
     feeds: FeedPaths,
@@ -154,33 +173,34 @@ def load_game_logs(
     """
     raw = feeds.game_logs(spark)
     if validate:
-        conform.enforce_validation(conform.validate_raw_game_logs(raw))
+        validate_feed(raw)
     players = players if players is not None else feeds.players(spark)
     teams_df = teams_df if teams_df is not None else feeds.teams(spark)
     if stored is None:
-        stored = wh.read("game_logs", schemas.GAME_LOGS)
+        stored = wh.read("game_logs", LOG_STATE)
 
     batch = conform.roster_semi_join(conform.conform_game_logs(raw), players)
-    # The batch aggregate is checkpointed, so the delivered-row count read from
-    # it is exact even when tasks are retried.
-    agg = merge.aggregate_batch(batch)
-    result = filled_game_logs(merge.merge_aggregate(stored, agg), teams_df, players if check_players else None)
+    result = filled_game_logs(merge.merge_deliveries(stored, batch), teams_df, players if check_players else None)
     filled = Observation("rows_backfilled")
     result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
     commit = wh.write(
-        "game_logs", result, tag, columns=schemas.GAME_LOG_COLUMNS, checks=game_log_checks(check_players),
-        sort_within=PLAYER_ORDER,
+        "game_logs", result.withColumn(MONTH, game_month()), tag, columns=LOG_STATE.names, checks=game_log_checks(check_players),
+        sort_within=PLAYER_ORDER, partition_by=MONTH,
     )
-    return LoadReport(merge.delivered_rows(agg), int(filled.get.get("n", 0) or 0), commit.rows)
+    return LoadReport(batch.count(), int(filled.get.get("n", 0) or 0), commit.rows)
 
 
 # --- metrics and outliers -------------------------------------------------------------------------
 
 
-def write_rolling(wh: Warehouse, table: str, rolling: DataFrame, tag: str | None, **partitioning):
-    """Write rolling stats; a violated rolling key surfaces as ``IntegrityError``, nothing committed."""
+def write_rolling(wh: Warehouse, rolling: DataFrame, tag: str | None, replace: list[str] | None = None, commit: bool = True):
+    """Write rolling stats by game month; a violated rolling key surfaces as ``IntegrityError``, nothing committed."""
+    table = "player_rolling_stats"
     try:
-        return wh.write(table, rolling, tag, columns=schemas.ROLLING_COLUMNS, **partitioning)
+        return wh.write(
+            table, rolling.withColumn(MONTH, game_month()), tag, columns=schemas.ROLLING_COLUMNS,
+            partition_by=MONTH, replace=replace, commit=commit,
+        )
     except IntegrityError:
         raise
     except Exception as exc:
@@ -195,12 +215,13 @@ def compute_metrics(
     """Rebuild player_rolling_stats and player_season_summary from game_logs.
 
     The rolling key (player_id, game_date) is checked inside the rolling pass:
-    a NULL or repeated date fails that write before it is committed, and the
-    summary is not written either, so both old tables stay.
+    a NULL player or date, or a repeated date, fails that write.  Both tables are
+    written before either is committed, so a failure leaves both old ones.
     """
     logs = game_logs if game_logs is not None else wh.read("game_logs", schemas.GAME_LOGS)
-    r = write_rolling(wh, "player_rolling_stats", metrics.rolling_stats(logs), tag)
-    s = wh.write("player_season_summary", metrics.season_summary(logs), tag, columns=schemas.SUMMARY_COLUMNS)
+    r = write_rolling(wh, metrics.rolling_stats(logs), tag, commit=False)
+    s = wh.write("player_season_summary", metrics.season_summary(logs), tag, columns=schemas.SUMMARY_COLUMNS, commit=False)
+    wh.publish({"player_rolling_stats": r, "player_season_summary": s})
     return _counts(spark, [("player_rolling_stats", r.rows), ("player_season_summary", s.rows)])
 
 
@@ -238,7 +259,7 @@ def incremental_rolling_refresh(
     previous = wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS)
     kept = previous.join(touched, "player_id", "left_anti")
     recomputed = metrics.rolling_stats(game_logs.join(touched, "player_id", "left_semi"))
-    return write_rolling(wh, "player_rolling_stats", kept.unionByName(recomputed), tag)
+    return write_rolling(wh, kept.unionByName(recomputed), tag)
 
 
 # --- dashboard ----------------------------------------------------------------------------------------
@@ -334,10 +355,8 @@ DAILY_STEPS = (
     "validate",
     "teams",
     "players",
-    "empty_game_logs",
     "game_logs",
-    "player_rolling_stats",
-    "player_season_summary",
+    "player_metrics",
     "player_outliers",
 )
 
@@ -352,9 +371,10 @@ def daily_refresh(
     """The scheduled run: landed feeds to the six stored tables.
 
     Steps, each guarded by its checks: validate the feed; write teams and
-    players; empty game_logs (the dimensions' dependants); merge the active
-    players' deliveries into it and fill team ids; rebuild rolling stats and
-    the season summary; label outliers.  Returns each table's row count.
+    players; replace game_logs by the active players' merged deliveries with
+    team ids filled; rebuild rolling stats and the season summary; label
+    outliers.  Each table keeps its old rows until its new ones are complete.
+    Returns each table's row count.
 
     Every step commits under ``run_tag`` (by default a fingerprint of the
     landed files).  Run again after a stop, the job skips the steps whose
@@ -376,14 +396,9 @@ def daily_refresh(
         notify(f"done:{step}")
 
     loaded = done("game_logs", "game_logs")
-    run("validate", lambda: conform.enforce_validation(conform.validate_raw_game_logs(feeds.game_logs(spark))), loaded)
+    run("validate", lambda: validate_feed(feeds.game_logs(spark)), loaded)
     run("teams", lambda: write_teams(wh, feeds.teams(spark), f"{tag}/teams"), done("teams", "teams"))
     run("players", lambda: write_players(wh, feeds.players(spark), f"{tag}/players"), done("players", "players"))
-    run(
-        "empty_game_logs",
-        lambda: wh.write_empty("game_logs", schemas.GAME_LOGS, f"{tag}/empty_game_logs"),
-        loaded or done("game_logs", "empty_game_logs"),
-    )
     run(
         "game_logs",
         lambda: load_game_logs(
@@ -398,19 +413,11 @@ def daily_refresh(
         loaded,
     )
 
-    def rolling_step():
-        logs = wh.read("game_logs", schemas.GAME_LOGS)
-        write_rolling(wh, "player_rolling_stats", metrics.rolling_stats(logs), f"{tag}/player_rolling_stats")
-
-    def summary_step():
-        logs = wh.read("game_logs", schemas.GAME_LOGS)
-        wh.write(
-            "player_season_summary", metrics.season_summary(logs), f"{tag}/player_season_summary",
-            columns=schemas.SUMMARY_COLUMNS,
-        )
-
-    run("player_rolling_stats", rolling_step, done("player_rolling_stats", "player_rolling_stats"))
-    run("player_season_summary", summary_step, done("player_season_summary", "player_season_summary"))
+    run(
+        "player_metrics",
+        lambda: compute_metrics(spark, wh, tag=f"{tag}/player_metrics"),
+        done("player_rolling_stats", "player_metrics") and done("player_season_summary", "player_metrics"),
+    )
     run(
         "player_outliers",
         lambda: detect_outliers(spark, wh, tag=f"{tag}/player_outliers"),

@@ -10,7 +10,10 @@ column fails there.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline import schemas
@@ -45,12 +48,45 @@ def read_landed(
     filled with NULL, so that callers can tell a missing column from a null one.
     """
     if fmt == "csv":
-        options = {"header": "true", **options}
+        return _read_csv(spark, path, schema, options)
     present = _present_columns(spark, path, fmt, options)
     fields = [f for f in schema.fields if present is None or f.name in present]
     return spark.read.schema(T.StructType(fields)).format(fmt).options(**options).load(path)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, options: dict) -> DataFrame:
+    """CSV files bound by their header's names; a file whose header differs from the first one's fails the read."""
+    reader = spark.read.options(**{"header": "true", **options})
+    declared = {f.name: f for f in schema.fields}
+    names = reader.option("inferSchema", "false").csv(path).columns
+    fields = [declared.get(name, T.StructField(name, T.StringType())) for name in names]
+    rows = reader.schema(T.StructType(fields)).option("enforceSchema", "false").csv(path)
+    return rows.select([name for name in declared if name in names])
+
+
+def files_missing_columns(feed: DataFrame, columns: Iterable[str] = schemas.REQUIRED_FEED_COLUMNS) -> list[tuple[str, str]]:
+    """Landed files, with the columns of ``columns`` that they lack.
+
+    Files are read as the union of their columns, so a column that one file
+    lacks reads NULL there.  Files without any value in a column are found by
+    one aggregation, and only their footers are then looked at.  In formats
+    without a footer, a column that has no value in the whole feed is missing.
+    """
+    columns = [c for c in columns if c in feed.columns]
+    counts = feed.groupBy(F.input_file_name().alias("file")).agg(*[F.count(c).alias(c) for c in columns])
+    empty = F.filter(F.array(*[F.when(F.col(c) == 0, F.lit(c)) for c in columns]), lambda c: c.isNotNull())
+    suspects = counts.select("file", empty.alias("empty")).where(F.size("empty") > 0).collect()
+    missing = []
+    for row in suspects:
+        if row["file"].endswith(".parquet"):
+            held = feed.sparkSession.read.parquet(row["file"]).columns
+            missing += [(row["file"], c) for c in row["empty"] if c not in held]
+    if suspects and not any(row["file"].endswith(".parquet") for row in suspects):
+        values = feed.agg(*[F.count(c).alias(c) for c in columns]).first()
+        missing += [("all files", c) for c in columns if values[c] == 0]
+    return missing
+
+
 def read_raw_teams(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     return read_landed(spark, path, schemas.RAW_TEAMS, fmt, **options)
 

@@ -77,24 +77,19 @@ class Warehouse:
         return sorted(numbers)
 
     def _read_commit(self, table: str, number: int) -> Commit | None:
+        """A commit, or None if its writer stopped while creating the file; a storage error is raised."""
         path = self._Path(f"{self.root}/{table}/{_COMMITS}/{number:010d}.json")
+        stream = self._fs.open(path)
         try:
-            stream = self._fs.open(path)
-            try:
-                reader = self.spark._jvm.java.io.BufferedReader(
-                    self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                )
-                text = reader.readLine()
-            finally:
-                stream.close()
-            doc = json.loads(text)
-            return Commit(
-                number, doc["location"], doc.get("tag"), int(doc["rows"]), doc.get("parts"), doc.get("part_rows")
-            )
-        except Exception:
-            # An unreadable commit file (a writer stopped while creating it)
-            # does not count as a commit.
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        try:
+            doc = json.loads(text or "")
+        except json.JSONDecodeError:
             return None
+        return Commit(number, doc["location"], doc.get("tag"), int(doc["rows"]), doc.get("parts"), doc.get("part_rows"))
 
     def current(self, table: str) -> Commit | None:
         """The latest complete commit of ``table``, or None if it has none."""
@@ -157,9 +152,13 @@ class Warehouse:
         sort_within: list[str] | None = None,
         partition_by: str | None = None,
         replace: list[str] | None = None,
+        commit: bool = True,
     ) -> Commit:
         """Write ``df`` as the new contents of ``table`` and commit it.
 
+        With ``commit=False`` readers keep seeing the old contents until the
+        returned commit is passed to ``publish``.
+
         The row count, and the number of rows failing each of ``checks``
         (boolean columns of ``df``, true on a violation), are observed while
         the data is written, so it is scanned once.  If any check counts a
@@ -174,6 +173,9 @@ class Warehouse:
         new rows, and every other partition keeps its current folder.
         """
         checks = checks or {}
+        previous = self.current(table) if replace is not None else None
+        if previous is not None and previous.parts is None and previous.rows:
+            raise ValueError(f"{table} is not partitioned, so no part of it can be replaced")
         numbers = self._commit_numbers(table)
         number = (numbers[-1] + 1) if numbers else 1
         location = f"{self.root}/{table}/v{number:010d}-{uuid.uuid4().hex[:8]}"
@@ -203,15 +205,37 @@ class Warehouse:
         doc = {"location": location, "tag": tag, "rows": rows}
         if partition_by:
             parts, part_rows = self._written_parts(location, partition_by)
-            previous = self.current(table) if replace is not None else None
             if previous is not None and previous.parts is not None:
                 for value, path in previous.parts.items():
                     if value not in replace and value not in parts:
                         parts[value] = path
                         part_rows[value] = int(previous.part_rows.get(value, 0))
             doc.update(parts=parts, part_rows=part_rows, rows=sum(part_rows.values()))
-        self._create_commit(table, number, doc)
-        return Commit(number, location, tag, doc["rows"], doc.get("parts"), doc.get("part_rows"))
+        written = Commit(number, location, tag, doc["rows"], doc.get("parts"), doc.get("part_rows"))
+        if commit:
+            self.publish({table: written})
+        return written
+
+    def publish(self, written: dict[str, Commit]) -> None:
+        """Make written versions the current contents of their tables."""
+        for table, c in written.items():
+            doc = {"location": c.location, "tag": c.tag, "rows": c.rows}
+            if c.parts is not None:
+                doc.update(parts=c.parts, part_rows=c.part_rows)
+            self._create_commit(table, c.number, doc)
+
+    def unused_folders(self, table: str) -> list[str]:
+        """Version folders that hold nothing of the table's current contents; they are listed, never deleted.
+
+        A folder that a running write has not committed yet is listed too.
+        """
+        commit = self.current(table)
+        root = self._Path(f"{self.root}/{table}")
+        if commit is None or not self._fs.exists(root):
+            return []
+        used = {self._Path(p).toUri().getPath() for p in [commit.location, *(commit.parts or {}).values()]}
+        folders = [s.getPath() for s in self._fs.listStatus(root) if s.isDirectory() and s.getPath().getName() != _COMMITS]
+        return sorted(f.toString() for f in folders if not any(f"{u}/".startswith(f"{f.toUri().getPath()}/") for u in used))
 
     def _written_parts(self, location: str, partition_by: str) -> tuple[dict, dict]:
         """Partition folders of a fresh version and their row counts (one small job)."""
@@ -225,17 +249,11 @@ class Warehouse:
                 parts[unescape(name[len(prefix):])] = status.getPath().toString()
         part_rows = {value: 0 for value in parts}
         if parts:
-            by_file = (
-                self.spark.read.parquet(*parts.values())
-                .select(F.input_file_name().alias("f"))
-                .groupBy("f")
-                .count()
-                .collect()
-            )
-            folder_of = {self._Path(path).toUri().getPath(): value for value, path in parts.items()}
-            for row in by_file:
-                folder = self._Path(row["f"]).getParent().toUri().getPath()
-                part_rows[folder_of[folder]] += int(row["count"])
+            value = F.regexp_extract(F.input_file_name(), f"/{partition_by}=([^/]*)/[^/]*$", 1)
+            counted = self.spark.read.parquet(*parts.values()).groupBy(value.alias("value")).count().collect()
+            folders = {self._Path(path).toUri().getRawPath().rsplit("=", 1)[1]: value for value, path in parts.items()}
+            for row in counted:
+                part_rows[folders[row["value"]]] = int(row["count"])
         return parts, part_rows
 
     def write_empty(self, table: str, schema: T.StructType, tag: str | None = None) -> Commit:

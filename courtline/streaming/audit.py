@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import try_parse_game_date, utc_date
 from courtline.sources import Warehouse
-from courtline.streaming.game_logs import read_landed_stream
+from courtline.streaming.game_logs import batch_tag, read_landed_stream
 
 DELIVERIES = "landed_deliveries"
 _DELIVERIES_SCHEMA = "day date, game_id string, player_id bigint, seq bigint, rows bigint, late_rows bigint"
@@ -62,8 +62,8 @@ def load_audit_by_day(raw: DataFrame) -> DataFrame:
     return audit_by_day(delivery_counts(raw))
 
 
-def fold_batch(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> None:
-    tag = f"batch-{batch_id}"
+def fold_batch(wh: Warehouse, raw_batch: DataFrame, tag: str) -> None:
+    """Add one micro-batch's deliveries, once however often it is replayed."""
     if wh.tag(DELIVERIES) == tag:
         return
     previous = wh.read(DELIVERIES)
@@ -87,7 +87,7 @@ def run_audit_stream(
         wh.write(DELIVERIES, spark.createDataFrame([], _DELIVERIES_SCHEMA), tag="seed")
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        fold_batch(wh, batch_df, batch_id)
+        fold_batch(wh, batch_df, batch_tag(spark, checkpoint, batch_id))
 
     query = (
         read_landed_stream(spark, landing_dir, files_per_batch)
