@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import checks, conform, dimensions, merge, metrics, outliers, reports, teams
+from courtline.operators import checks, conform, dimensions, merge, metrics, outliers, reports, teams, workload
 from courtline.sources import FeedPaths
 
 
@@ -118,6 +118,14 @@ def monthly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_consistency(_stored(spark, data_dir))
 
 
+def rest_day_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.rest_day_splits(_stored(spark, data_dir))
+
+
+def minutes_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.minutes_load(_stored(spark, data_dir))
+
+
 def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.latest_form_from_logs(_stored(spark, data_dir))
 

@@ -161,9 +161,11 @@ def load_game_logs(
     teams_df: DataFrame | None = None,
     validate: bool = True,
     check_players: bool = False,
+    season: str | None = None,
 ) -> LoadReport:
     """The ingestion job: validate, conform, keep active players, merge, backfill, write.
 
+    With ``season`` ('YYYY-YY') only that season's deliveries are merged.
     ``stored`` defaults to the warehouse's current game_logs.  The new table
     goes to a new location and replaces the old one only when its checks
     pass: keys present, team references listed, lengths within limits and,
@@ -179,7 +181,10 @@ def load_game_logs(
     if stored is None:
         stored = wh.read("game_logs", LOG_STATE)
 
-    batch = conform.roster_semi_join(conform.conform_game_logs(raw), players)
+    delivered = conform.conform_game_logs(raw)
+    if season is not None:
+        delivered = conform.season_game_logs(delivered, season)
+    batch = conform.roster_semi_join(delivered, players)
     result = filled_game_logs(merge.merge_deliveries(stored, batch), teams_df, players if check_players else None)
     filled = Observation("rows_backfilled")
     result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
