@@ -21,6 +21,8 @@ import sys
 from collections.abc import Callable
 from types import ModuleType
 
+from pyspark.sql import SparkSession
+
 from courtline.plans import catalog, jobs, stored
 from courtline.session import build_session
 from courtline.sources import FeedPaths, Warehouse
@@ -32,6 +34,14 @@ def _reports(module: ModuleType) -> dict[str, Callable]:
     return {name: f for name, f in sorted(own.items()) if callable(f) and not name.startswith("_")}
 
 
+def _loaded(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse under ``root``, which must hold game logs: a mistyped path must not read as an empty one."""
+    wh = Warehouse(spark, root)
+    if not wh.exists("game_logs"):
+        sys.exit(f"courtline: no game_logs are stored under {root}")
+    return wh
+
+
 FEED_REPORTS = _reports(catalog)
 STORED_REPORTS = _reports(stored)
 
@@ -92,11 +102,11 @@ def main(argv: list[str] | None = None) -> int:
             if not args.once:
                 query.awaitTermination()
         elif args.command == "metrics":
-            jobs.compute_metrics(spark, Warehouse(spark, args.warehouse)).show()
+            jobs.compute_metrics(spark, _loaded(spark, args.warehouse)).show()
         elif args.command == "outliers":
-            print(jobs.detect_outliers(spark, Warehouse(spark, args.warehouse)).rows, "players labelled")
+            print(jobs.detect_outliers(spark, _loaded(spark, args.warehouse)).rows, "players labelled")
         elif args.warehouse:
-            STORED_REPORTS[args.name](Warehouse(spark, args.warehouse)).show(args.limit, truncate=False)
+            STORED_REPORTS[args.name](_loaded(spark, args.warehouse)).show(args.limit, truncate=False)
         else:
             FEED_REPORTS[args.name](spark, args.feeds).show(args.limit, truncate=False)
     finally:
