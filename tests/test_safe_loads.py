@@ -51,6 +51,7 @@ def test_stream_after_a_refresh_keeps_all_rows_whatever_its_checkpoint(spark, sc
     logs = wh.read("game_logs", schemas.GAME_LOGS)
     assert logs.count() == before + 2
     assert sorted(wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS).collect()) == sorted(metrics.rolling_stats(logs).collect())
+    assert sorted(wh.read("player_season_summary", schemas.PLAYER_SEASON_SUMMARY).collect()) == sorted(metrics.season_summary(logs).collect())
 
     # An older delivery that lands again changes nothing.
     held = sorted(logs.collect())
