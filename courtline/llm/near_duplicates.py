@@ -1,15 +1,15 @@
-"""Near duplicates: a MinHash forest proposes, full shingle sets decide.
+"""Near duplicates: MinHash signatures propose, full shingle sets decide.
 
 Documents are linked when their sets of distinct word shingles have a Jaccard
 similarity of at least ``percent`` / 100, and grouped by the links.
 
 1. Documents with the same set form one class; only its smallest id goes on.
-2. Each class gets a MinHash signature.  Sixteen sorted orders (the trees) are
-   made of different signature slots; in each, a class is compared with the
-   next few of those that share at least the first three slots.  Next in order
-   means longest common prefix, so a crowded region is searched at greater
-   depth than an empty one.  Pairs whose signatures agree too little to be
-   links are dropped.
+2. Each class gets a MinHash signature.  Sixteen times (the trees) the classes
+   are divided into regions that agree in three slots of it.  In a region every
+   two classes are compared whose sizes and signatures are close enough for a
+   link, unless others connect them already.  A region with more rows than one
+   task should compare is dealt out in blocks, every pair of blocks to its own
+   task, so its cost may grow with the square of its rows.
 3. What the proposals connect is a family.  The full sets of each family are
    brought together once and every pair in it is compared exactly.  A family
    with more shingles than one task should hold is dealt out in blocks, every
@@ -27,7 +27,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
@@ -36,15 +36,14 @@ from courtline.operators.joins import broadcast_if_small
 from courtline.session import shared_dir
 
 TREES = 16
-TREE_SLOTS = 6
-MIN_DEPTH = 3
-NEIGHBOURS = 4
+TREE_SLOTS = 3
 SKETCH_SLOTS = 64
 # Standard errors by which an estimate may fall short of the wanted similarity.
 SLACK = 4.5
 BLOCK_SHINGLES = 500_000
+REGION_ROWS = 20_000
 
-_FACTORS = np.random.default_rng(20240229).integers(0, 1 << 63, TREES * TREE_SLOTS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(20240229).integers(0, 1 << 63, SKETCH_SLOTS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -72,37 +71,59 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that stand close in one tree's order and may be similar enough."""
-    wanted = percent / 100
-    least = wanted - SLACK * np.sqrt(wanted * (1 - wanted) / SKETCH_SLOTS)
-    kept: pa.Table | None = None
+def _propose(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect what may be linked in each region; takes rows in the order of region and size."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        fresh = 0 if kept is None else kept.num_rows
-        table = table if kept is None else pa.concat_tables([kept, table])
-        ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
-        trees = table["tree"].to_numpy()
-        labels = _matrix(table["label"], TREE_SLOTS * 4)[:, : MIN_DEPTH * 4]
-        sketches = _matrix(table["sketch"], SKETCH_SLOTS)
-        joined: list[np.ndarray] = []
-        for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-            later = np.arange(step, len(ids))
-            earlier = later - step
-            near = (trees[later] == trees[earlier]) & (labels[later] == labels[earlier]).all(axis=1)
-            near &= 100 * np.minimum(sizes[later], sizes[earlier]) >= percent * np.maximum(sizes[later], sizes[earlier])
-            near[near] = (sketches[later[near]] == sketches[earlier[near]]).mean(axis=1) >= least
-            # A pair that nearer pairs already connect adds nothing to its family.
-            known = joined[0][step - 1 :] & joined[-1][:-1] if joined else np.zeros(len(near), bool)
-            joined.append(near | known)
-            new = near & ~known & (later >= fresh)
-            a, b = ids[later[new]], ids[earlier[new]]
-            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        kept = table.slice(max(0, table.num_rows - NEIGHBOURS))
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+        regions = batch["region"].to_numpy()
+        if not len(regions):
+            continue
+        last = int(np.searchsorted(regions, regions[-1]))
+        if held and regions[0] != held[-1]["region"][-1].as_py():
+            yield _region_pairs(pa.Table.from_batches(held), percent)
+            held = []
+        if last:
+            yield _region_pairs(pa.Table.from_batches([*held, batch.slice(0, last)]), percent)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield _region_pairs(pa.Table.from_batches(held), percent)
+
+
+def _region_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """The pairs of some whole regions."""
+    regions, ids, sizes = (table[name].to_numpy() for name in ("region", "doc_id", "n_shingles"))
+    close = (regions[1:] == regions[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+    # Rows are in order of size, so a gap between neighbours separates all rows on its sides.
+    edges = np.flatnonzero(np.r_[True, ~close, True])
+    pairs = [np.zeros((0, 2), np.int64)]
+    if close.any():
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_SLOTS)
+        for k in np.flatnonzero(np.diff(edges) > 1).tolist():
+            run = slice(edges[k], edges[k + 1])
+            pairs.append(ids[run][close_pairs(sizes[run], sketches[run], percent)])
+    a, b = np.concatenate(pairs).T
+    return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def close_pairs(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of rows, given in order of size, that connect all rows whose sizes and sketches allow a link."""
+    wanted = percent / 100
+    least = SKETCH_SLOTS * (wanted - SLACK * np.sqrt(wanted * (1 - wanted) / SKETCH_SLOTS))
+    ends = np.searchsorted(percent * sizes, 100 * sizes, "right")
+    roots = np.arange(len(sizes))
+    found = [np.zeros((0, 2), np.int64)]
+    for i in range(len(sizes) - 1):
+        others = i + 1 + np.flatnonzero(roots[i + 1 : ends[i]] != roots[i])
+        if not len(others):
+            continue
+        equal = np.bitwise_count(np.packbits(sketches[others] == sketches[i]).view(np.uint64))
+        joined, first = np.unique(roots[others[equal >= least]], return_index=True)
+        if len(joined):
+            met = others[equal >= least][first]
+            found.append(np.stack([np.full(len(met), i), met], axis=1))
+            roots[np.isin(roots, joined)] = roots[i]
+    return np.concatenate(found)
 
 
 def _attach_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -162,12 +183,11 @@ def near_duplicate_groups(
     slots = F.substring("signature", 1, SKETCH_SLOTS * 4)
     sketch = F.concat(*[F.substring(slots, 4 * k + 4, 1) for k in range(SKETCH_SLOTS)])
     width = TREE_SLOTS * 4
-    trees = F.array(*[F.struct(F.lit(t).alias("tree"), F.substring("signature", t * width + 1, width).alias("label")) for t in range(TREES)])
-    forest = first.select("doc_id", "n_shingles", sketch.alias("sketch"), F.explode(trees).alias("t")).select(
-        "doc_id", "n_shingles", "sketch", "t.tree", "t.label"
-    )
-    ordered = forest.repartitionByRange("tree", "label").sortWithinPartitions("tree", "label", "doc_id")
-    proposals = ordered.mapInArrow(partial(_neighbours, percent=percent), "a long, b long").distinct()
+    # Regions of equal hash are compared as one, which loses nothing.
+    trees = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", t * width + 1, width)) for t in range(TREES)])
+    forest = first.select("doc_id", "n_shingles", sketch.alias("sketch"), F.explode(trees).alias("region"))
+    regions = _dealt_regions(forest).repartition("region").sortWithinPartitions("region", "n_shingles", "doc_id")
+    proposals = regions.mapInArrow(partial(_propose, percent=percent), "a long, b long").distinct()
     families = connected_components(proposals).withColumnRenamed("component", "family")
 
     links = _exact_links(rows, first, families, shingle_words, percent)
@@ -181,18 +201,32 @@ def near_duplicate_groups(
     )
 
 
+def _block_pairs(row_id: str, shares: str) -> Column:
+    """Numbers of all pairs of blocks that hold a row, if its group is dealt out in ``shares`` blocks."""
+    share = F.pmod(F.xxhash64(row_id), F.col(shares)).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), F.col(shares) - 1), lambda other: F.least(share, other) * F.col(shares) + F.greatest(share, other)
+    )
+
+
+def _dealt_regions(forest: DataFrame) -> DataFrame:
+    """The rows of all regions; one too large for a task becomes a region for each pair of its blocks."""
+    shares = F.ceil(F.count("*") / REGION_ROWS).cast("int")
+    crowded = forest.groupBy("region").agg(shares.alias("shares")).where("shares > 1").checkpoint()
+    if crowded.isEmpty():
+        return forest
+    dealt = forest.join(broadcast_if_small(crowded), "region", "left")
+    blocks_of = F.when(F.col("shares").isNull(), F.array(F.lit(0))).otherwise(_block_pairs("doc_id", "shares"))
+    dealt = dealt.select("doc_id", "n_shingles", "sketch", "region", F.explode(blocks_of).alias("block"))
+    return dealt.withColumn("region", F.xxhash64("region", "block")).drop("block")
+
+
 def _exact_links(rows: DataFrame, first: DataFrame, families: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links that connect each family's groups, from full sets; families too large for one task go in pairs of blocks."""
     sized = families.join(first.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     shares = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("shares"))
-    dealt = sized.join(shares, "family").select(
-        F.col("id").alias("doc_id"), "family", "shares", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int").alias("share")
-    )
-    pair = F.transform(
-        F.sequence(F.lit(0), F.col("shares") - 1),
-        lambda other: F.least("share", other) * F.col("shares") + F.greatest("share", other),
-    )
-    members = dealt.select("doc_id", "family", pair.alias("blocks")).checkpoint()
+    dealt = sized.join(shares, "family")
+    members = dealt.select(F.col("id").alias("doc_id"), "family", _block_pairs("id", "shares").alias("blocks")).checkpoint()
     sets = rows.join(broadcast_if_small(members), "doc_id").mapInArrow(
         partial(_attach_sets, shingle_words=shingle_words), "doc_id long, family long, blocks array<int>, shingles binary"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+from courtline.llm import near_duplicates
 from courtline.llm.chats import conversation_digests, example_texts, format_turns, prefix_examples
 from courtline.llm.components import connected_components
 from courtline.llm.decontamination import benchmark_leaks
@@ -55,6 +56,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copies_of_a_text_are_found_among_longer_texts_that_quote_it(spark):
+    short = words(60, 1)
+    rows = [(0, " ".join(short)), (10_000, " ".join(short[:55] + words(5, 2)))]
+    rows += [(k, " ".join(short + words(18, 100 + k))) for k in range(1, 600)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k for k in range(600)} | {10_000: 0}
+
+
+def test_a_crowded_region_is_searched_whole_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION_ROWS", 20)
+    base = words(100, 1)
+    rows = [(k, " ".join(base[:50] + words(50, 10 + k // 2)[:49] + [f"end{k}"])) for k in range(200)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k - k % 2 for k in range(200)}
+
+
 def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     item, other = words(40, 1), words(30, 2)
     changed = item[:39] + ["different"]
