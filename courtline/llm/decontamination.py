@@ -12,7 +12,8 @@ Everything is a DataFrame expression.
    every item within that radius; the radius is then tested on the whole
    fingerprint.
 3. Similarity.  For these candidates the weighted Jaccard similarity of the full
-   shingle sets decides.  A shingle that many items share weighs less.
+   shingle sets decides.  A shingle that many different items share weighs less;
+   shingles of the window that the item lacks weigh as much as the item's do on average.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     items = benchmark.select(F.col(item_id).alias("item_id"), words_of(F.col(text)).alias("words"))
-    return items.where(F.size("words") >= SHINGLE_WORDS).select("*", F.size("words").alias("n_words"))
+    return items.where(F.size("words") >= SHINGLE_WORDS).distinct().select("*", F.size("words").alias("n_words"))
 
 
 def _windows(docs: DataFrame, items: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -98,7 +99,8 @@ def benchmark_leaks(
     """
     items = _items(benchmark, item_id, item_text)
     shingles = items.select("item_id", "n_words", "words", F.explode(shingles_of(F.col("words"))).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    texts = items.select("words").distinct().select(F.explode(shingles_of(F.col("words"))).alias("shingle"))
+    weights = texts.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighed = shingles.join(weights, "shingle").groupBy("item_id", "n_words", "words")
     weighed = weighed.agg(F.collect_list(F.struct("shingle", "weight")).alias("known"))
     known = _in_blocks(weighed.withColumn("fingerprint", simhash(F.col("words")))).select(
@@ -124,7 +126,8 @@ def benchmark_leaks(
     shared = F.filter("known", lambda s: F.array_contains("own", s["shingle"]))
     weight = F.aggregate("known", F.lit(0.0), lambda total, s: total + s["weight"])
     common = F.aggregate(shared, F.lit(0.0), lambda total, s: total + s["weight"])
-    similarity = common / (weight + F.size("own") - F.size(shared))
+    foreign = (F.size("own") - F.size(shared)) * weight / F.size("known")
+    similarity = common / (weight + foreign)
     scored = near.select("doc_id", "item_id", (-F.col("start")).alias("back"), similarity.alias("similarity"))
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", "back")).alias("best"))
     best = best.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))

@@ -86,6 +86,22 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(1, 1, 50), (2, 1, 9), (7, 1, 30), (7, 2, 0)}
 
 
+def test_repeated_benchmark_rows_and_equal_texts_change_no_similarity(spark):
+    item = words(60, 1)
+    docs = [(1, " ".join(item)), (2, " ".join(item[:55] + words(5, 2))), (3, " ".join(item[:45] + words(15, 3)))]
+    docs = spark.createDataFrame(docs, DOCS)
+
+    def leaks(benchmark: list[tuple]) -> dict[tuple, float]:
+        found = benchmark_leaks(docs, spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+        return {(r["doc_id"], r["item_id"]): round(r["similarity"], 6) for r in found}
+
+    text = " ".join(item)
+    once = {(1, 1): 1.0, (2, 1): round(51 / 61, 6)}
+    assert leaks([(1, text)]) == once
+    assert leaks([(1, text)] * 2) == leaks([(1, text)] * 3) == once
+    assert leaks([(k, text) for k in (1, 2, 3)]) == {(doc, k): s for (doc, _), s in once.items() for k in (1, 2, 3)}
+
+
 def test_chats_read_back_and_train_on_replies_only(spark):
     # Made-up turns that contain the format's own control strings.
     turns = [
