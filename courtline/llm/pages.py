@@ -3,8 +3,9 @@
 Elements whose name or class says that they are no article text (menus, forms,
 adverts, comments and so on) are left out.  Of the rest, every element subtree
 but paragraphs and the article's own lists and tables is hashed, and Spark counts on how many
-different pages of a host each hash occurs.  Subtrees that recur are the site's
-template and are deleted, whatever their mark-up is called.  What is left of the
+different pages of a host each hash occurs.  Subtrees that recur on a good share
+of them are the site's template and are deleted, whatever their mark-up is
+called, unless that would take most of a marked article.  What is left of the
 article, or of the page if it marks none, is the text.
 """
 
@@ -16,14 +17,16 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators.joins import broadcast_if_small
 from courtline.session import scratch_location
 
-# A subtree is part of the template from this many different pages of a host on.
+# A subtree is part of the template from this many different pages of a host on,
+# if they are also at least this share of the host's different pages.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.1
 # Pages with template subtrees that are sent to every task rather than shuffled.
 TEMPLATE_ROWS = 100_000
 
@@ -60,6 +63,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.unwanted = [""], [-1], [False]
         self.texts: list[tuple[int, str]] = []
+        self.marked = False
         self._open = [0]
         self.feed(html)
         self.close()
@@ -123,6 +127,7 @@ class Page(HTMLParser):
         for node in range(1, len(self.tags)):
             dropped[node] |= dropped[self.parents[node]]
         root = self._root(dropped)
+        self.marked = root > 0
         inside: dict[int, tuple[int, ...]] = {root: ()}
         for node in range(root + 1, len(self.tags)):
             tag, held = self.tags[node], inside.get(self.parents[node])
@@ -171,11 +176,13 @@ _PARTS = pa.list_(pa.struct([("text", pa.string()), ("keys", pa.list_(pa.int64()
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [[{"text": t, "keys": k} for t, k in Page(html or "").parts()] for html in batch.column("html").to_pylist()]
+        read = [Page(html or "") for html in batch.column("html").to_pylist()]
+        parts = [[{"text": t, "keys": k} for t, k in page.parts()] for page in read]
+        marked = pa.array([page.marked for page in read], pa.bool_())
         keys = [sorted({key for part in page for key in part["keys"]}) for page in parts]
         wholes = [xxhash.xxh3_64_intdigest("\0".join(p["text"] for p in page).encode("utf-8", "replace")) - (1 << 63) for page in parts]
         columns = [batch.column("page_id"), batch.column("url"), pa.array(wholes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.record_batch([*columns, pa.array(parts, _PARTS)], ["page_id", "url", "page", "keys", "parts"])
+        yield pa.record_batch([*columns, marked, pa.array(parts, _PARTS)], ["page_id", "url", "page", "keys", "marked", "parts"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -190,15 +197,22 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     parsed = scratch_location(spark, "pages")
-    schema = "page_id long, url string, page long, keys array<long>, parts array<struct<text string, keys array<long>>>"
+    schema = "page_id long, url string, page long, keys array<long>, marked boolean, parts array<struct<text string, keys array<long>>>"
     pages.select("page_id", "url", "html").mapInArrow(_parse, schema).write.parquet(parsed)
     pages = spark.read.schema(schema).parquet(parsed)
 
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     held = pages.where(F.size("keys") > 0).select("page_id", host.alias("host"), "page", F.explode("keys").alias("key")).where("host IS NOT NULL")
     pages_with = held.select("host", "key", "page").distinct().groupBy("host", "key").count()
-    recurring = pages_with.where(F.col("count") >= TEMPLATE_PAGES).select("host", "key")
+    often = pages_with.where(F.col("count") >= TEMPLATE_PAGES)
+    hosts = pages.select(host.alias("host"), "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
+    recurring = often.join(hosts, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("host_pages")).select("host", "key")
     templates = held.join(recurring, ["host", "key"]).groupBy("page_id").agg(F.collect_set("key").alias("template"))
     pages = pages.join(broadcast_if_small(templates.checkpoint(), TEMPLATE_ROWS), "page_id", "left")
     own = F.filter("parts", lambda part: ~F.coalesce(F.arrays_overlap(part["keys"], "template"), F.lit(False)))
-    return pages.select("page_id", "url", F.array_join(F.transform(own, lambda part: part["text"]), " ").alias("text"))
+    left = F.when(F.col("marked") & (2 * _n_chars(own) < _n_chars(F.col("parts"))), F.col("parts")).otherwise(own)
+    return pages.select("page_id", "url", F.array_join(F.transform(left, lambda part: part["text"]), " ").alias("text"))
+
+
+def _n_chars(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n + F.length(part["text"]))

@@ -122,6 +122,17 @@ def test_chats_read_back_and_train_on_replies_only(spark):
     assert spans[3][1] == "line\nbreak"
 
 
+def test_article_bodies_and_passages_of_a_large_site_are_no_template(spark):
+    page = "<article><h1>Title {0}</h1><div><section>{1}</section><section>{2}</section></div></article>"
+    first, second = " ".join(words(40, 1)), " ".join(words(40, 2))
+    rows = [(k, "http://a.example/x", page.format(k, first, second)) for k in range(TEMPLATE_PAGES)]
+    note = "<div>a note on some pages</div>"
+    rows += [(100 + k, "http://b.example/x", f"<p>Page {k}</p>" + note * (k < TEMPLATE_PAGES)) for k in range(20 * TEMPLATE_PAGES)]
+    found = {r["page_id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == f"Title {k} {first} {second}" for k in range(TEMPLATE_PAGES))
+    assert all(found[100 + k] == f"Page {k} a note on some pages" for k in range(TEMPLATE_PAGES))
+
+
 def test_pages_lose_their_site_template_and_furniture(spark):
     page = "<nav>menu</nav><div class=box>Our site &amp; its motto</div><div><p>Own  text {0}<p>and<br>more</div><form>send</form><script>var a='</p>'</script>"
     rows = [(k, "http://a.example/x", page.format(k)) for k in range(TEMPLATE_PAGES)]
