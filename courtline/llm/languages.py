@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.llm.sampling import about
+from courtline.llm.sampling import about_each
 from courtline.llm.words import blocks, mixed, text_bytes
 
 GRAM_BYTES = 4
@@ -109,12 +109,13 @@ def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = SAMPLE_ROWS) -> LanguageFilter | None:
-    """A filter learned from about ``max_rows`` of the rows with a text and a language; None without any.
+    """A filter learned from the rows with a text and a language, about ``max_rows`` for each language; None without any.
 
+    A rare language is learned from all its rows, however many the others have.
     Up to 64 languages can be learned; more raise an error.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counted = about(rows, F.col("text"), max_rows).mapInArrow(_count, "lang string, gram long, n long")
+    counted = about_each(rows, F.col("text"), "lang", max_rows).mapInArrow(_count, "lang string, gram long, n long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counted = counted.checkpoint()
     totals = {row["lang"]: row["n"] for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}

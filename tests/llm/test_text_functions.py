@@ -86,6 +86,16 @@ def test_languages_are_told_apart(spark):
     assert fit_languages(table(spark, [None], lang=["en"])) is None
 
 
+def test_a_rare_language_is_learned_beside_a_frequent_one(spark):
+    shared_dir(spark)
+    rows = [(f"the river and the house number {k} are over there", "en") for k in range(3_000)]
+    rows += [(f"река и дом под номером {k} находятся там", "ru") for k in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_rows=50)
+    assert model.languages == ("en", "ru")
+    found = spark.createDataFrame([("дом и река",)], "text string").select(language_of(F.col("text"), model).alias("l")).first()["l"]
+    assert found["lang_pred"] == "ru" and found["known_share"] > 0.2
+
+
 def test_quality_scores_of_unseen_texts(spark):
     good, bad = made_up_texts(150, "the and ing ion er", 1), [t.upper().replace(" ", "!! ") for t in made_up_texts(150, "the and ing ion er", 2)]
     model = fit_quality(table(spark, good + bad, good=[1] * 150 + [0] * 150), quality="good")
