@@ -22,6 +22,7 @@ from courtline.llm.near_duplicates import near_duplicate_groups
 from courtline.llm.pages import main_texts
 from courtline.llm.quality import COUNTS, with_quality
 from courtline.llm.sampling import fold
+from courtline.llm.vector_codes import codebook_digest, compress_vectors
 from courtline.operators.joins import broadcast_if_small
 from courtline.session import shared_dir
 
@@ -100,3 +101,17 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and the one document of each that is kept."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as eight codebook entries in hex, with its error and that of its label."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    hexes = F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0")))
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"),
+        F.concat_ws("", hexes).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
