@@ -21,12 +21,16 @@ from courtline.llm.licences import fit_licences, licence_notices
 from courtline.llm.near_duplicates import near_duplicate_groups
 from courtline.llm.pages import main_texts
 from courtline.llm.quality import COUNTS, with_quality
+from courtline.llm.resampling import resample
 from courtline.llm.sampling import fold
+from courtline.llm.token_files import read_token_files, write_token_files
 from courtline.llm.vector_codes import codebook_digest, compress_vectors
 from courtline.operators.joins import broadcast_if_small
-from courtline.session import shared_dir
+from courtline.session import scratch_location, shared_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +119,18 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"),
     )
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as it stands in freshly written token files: its place, its length and a checksum of its ids."""
+    folder = scratch_location(spark, "tokens")
+    tokenizer = (Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE).read_text()
+    write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all longer documents, drawn by how much they read like the benchmark texts."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
