@@ -32,9 +32,9 @@ NO_MERGE = np.iinfo(np.int32).max
 # Pieces of more bytes than this are merged one by one.
 MATRIX_BYTES = 64
 MATRIX_ROWS = 1 << 14
-# Words and token ids remembered between texts; beyond either, the memory starts afresh.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_IDS = 4_000_000
+# Characters of words, and token ids, remembered between texts; beyond either, the memory starts afresh.
+REMEMBERED_CHARS = 2_000_000
+REMEMBERED_IDS = 2_000_000
 # A space between two white-space characters, or after one at the end, can be
 # inside a piece; every other space begins one.
 _INNER_SPACE = re.compile(r"\s (?!\S)")
@@ -95,18 +95,13 @@ class PairTable:
         return found.reshape(left.shape)
 
 
-class Codec:
-    """Encodes and decodes texts by one rank table."""
+class Encoder:
+    """Encodes texts by one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._split = regex.compile(pattern).findall
         self._pairs = PairTable(ranks)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self._tokens = _Spans(np.uint8)
-        self._tokens.extend(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens]))
         self._forget()
 
     def _forget(self) -> None:
@@ -189,7 +184,7 @@ class Codec:
         A word is remembered without the space before it; one that has no
         space before it is remembered behind an extra one.
         """
-        if len(self._words) > REMEMBERED_WORDS or len(self._word_ids.values) > REMEMBERED_IDS:
+        if self._words.chars > REMEMBERED_CHARS or len(self._word_ids.values) > REMEMBERED_IDS:
             self._forget()
         numbers = []
         for text in texts:
@@ -199,6 +194,17 @@ class Codec:
         self._learn()
         return [self._word_ids.gather(at).astype("<u4").tobytes() for at in numbers]
 
+
+class Decoder:
+    """Turns ids back into bytes; it needs the tokens alone, not the merges."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self._tokens = _Spans(np.uint8)
+        self._tokens.extend(np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens]))
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return self._tokens.gather(np.frombuffer(ids, "<u4")).tobytes()
@@ -209,9 +215,11 @@ class _Numbers(dict[str, int]):
 
     def __init__(self) -> None:
         self._fresh: list[str] = []
+        self.chars = 0
 
     def __missing__(self, key: str) -> int:
         self._fresh.append(key)
+        self.chars += len(key)
         self[key] = number = len(self)
         return number
 
@@ -253,16 +261,16 @@ def token_functions(lines: list[str], pattern: str = SPLIT_PATTERN) -> tuple[Cal
     """
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(read_ranks(lines), pattern)
+        encoder = Encoder(read_ranks(lines), pattern)
         for column in texts:
             ids: list[bytes] = []
             for block in blocks([pa.record_batch([column], ["text"])], "text"):
-                ids += codec.encode(pc.fill_null(block.column(0), "").to_pylist())
+                ids += encoder.encode(pc.fill_null(block.column(0), "").to_pylist())
             yield pa.array(ids, pa.binary())
 
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(read_ranks(lines), pattern)
+        decoder = Decoder(read_ranks(lines))
         for column in ids:
-            yield pa.array([codec.decode(value or b"") for value in column.to_pylist()], pa.binary())
+            yield pa.array([decoder.decode(value or b"") for value in column.to_pylist()], pa.binary())
 
     return F.arrow_udf(encode, T.BinaryType()), F.arrow_udf(decode, T.BinaryType())
