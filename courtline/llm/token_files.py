@@ -13,7 +13,9 @@ folder without it is not complete.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -31,7 +33,7 @@ from courtline.llm.words import blocks
 
 MANIFEST = "shard long, name string, width long, docs long, ids long, base long"
 NO_ID = np.iinfo(np.int64).min
-# Ids of this many characters of words are remembered between texts.
+# Ids of pieces with this many characters are remembered between texts.
 REMEMBERED_CHARS = 4_000_000
 READ_IDS = 1 << 20
 
@@ -43,36 +45,31 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class WordIds(dict[str, bytes]):
-    """Ids of words as flat bytes; a word is encoded by the library when it is first looked up.
-
-    A word runs from a space to just before the next one that has a visible
-    character behind it.  The split pattern never joins two such words, so a
-    text's ids are those of its words.
-    """
-
-    split = staticmethod(re.compile(r"(?= \S)").split)
+class PieceIds(dict[str, bytes]):
+    """Ids of the pieces that the split pattern makes, as flat bytes; the library merges each when it is first looked up."""
 
     def __init__(self, tokenizer_json: str, width: int) -> None:
-        self._model = Tokenizer.from_str(tokenizer_json).model
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._tokenize = Tokenizer.from_str(tokenizer_json).model.tokenize
         self._letters = _byte_letters()
-        self._type = f"<u{width}"
+        self._type = "H" if width == 2 else "I"
         self._held = 0
 
-    def __missing__(self, word: str) -> bytes:
-        pieces = [piece.encode().decode("latin-1").translate(self._letters) for piece in self._pieces(word)]
-        ids = np.array([token.id for piece in pieces for token in self._model.tokenize(piece)], self._type).tobytes()
-        if len(word) < 100:
-            self[word] = ids
-            self._held += len(word)
-        return ids
+    def __missing__(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isprintable()
+        spelled = piece.replace(" ", self._letters[32]) if plain else piece.encode().decode("latin-1").translate(self._letters)
+        ids = array(self._type, [token.id for token in self._tokenize(spelled)])
+        if sys.byteorder == "big":
+            ids.byteswap()
+        self[piece] = found = ids.tobytes()
+        self._held += len(piece)
+        return found
 
     def encode(self, text: str) -> bytes:
         if self._held > REMEMBERED_CHARS:
             self.clear()
             self._held = 0
-        return b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join(map(self.__getitem__, self._split(text)))
 
 
 def _location(path: str) -> tuple[pafs.FileSystem, str]:
@@ -106,10 +103,10 @@ def write_token_files(
     bounds = np.array(docs.approxQuantile("doc_id", [i / count for i in range(1, count)], 1 / (4 * count)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_json, width)
+        pieces = PieceIds(tokenizer_json, width)
         end = end_id.to_bytes(width, "little")
         for block in blocks(batches, "text"):
-            ids = [words.encode(text) + end for text in pc.fill_null(block.column("text"), "").to_pylist()]
+            ids = [pieces.encode(text) + end for text in pc.fill_null(block.column("text"), "").to_pylist()]
             shard = np.searchsorted(bounds, block.column("doc_id").to_numpy(zero_copy_only=False), side="right").astype(np.int32)
             yield pa.record_batch([block.column("doc_id"), pa.array(shard), pa.array(ids, pa.binary())], ["doc_id", "shard", "ids"])
 
