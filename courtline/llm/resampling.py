@@ -31,6 +31,8 @@ BUCKETS = 10_000
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
 # Longer texts are counted in pieces of this many words.
 PIECE_WORDS = 100_000
+# N-grams of one table; a table of this size fits the processor's cache.
+TABLE_GRAMS = 50_000
 
 
 class Interned:
@@ -53,7 +55,7 @@ class Interned:
             keys[at[free]] = hashes[first[at[free]]]
             same = keys[at] == hashes[open_]
             # Equal hashes are not yet equal n-grams.
-            alike = np.flatnonzero(same)
+            alike = np.flatnonzero(same & (first[at] != open_))
             owners = map(grams.__getitem__, first[at[alike]].tolist())
             same[alike] = np.fromiter(map(operator.eq, map(grams.__getitem__, open_[alike].tolist()), owners), bool, len(alike))
             open_ = open_[~same]
@@ -82,7 +84,7 @@ def _interned(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         words.append(count)
         sizes.append(len(found))
         grams += found
-        if len(grams) > 4 * PIECE_WORDS:
+        if len(grams) > TABLE_GRAMS:
             yield np.array(rows), np.array(words), np.array(sizes), Interned(grams)
             rows, words, sizes, grams = [], [], [], []
     if grams:
