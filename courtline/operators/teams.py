@@ -20,7 +20,7 @@ from courtline.operators.joins import broadcast_if_small
 APPROX_RSD = 0.01
 
 
-def _team_names(teams: DataFrame) -> DataFrame:
+def team_names(teams: DataFrame) -> DataFrame:
     """(team_id, team) from the team dimension or the raw team list."""
     team_id = F.col("team_id") if "team_id" in teams.columns else F.col("id").alias("team_id")
     return teams.select(team_id, F.col("full_name").alias("team"))
@@ -28,7 +28,7 @@ def _team_names(teams: DataFrame) -> DataFrame:
 
 def games_with_teams(game_logs: DataFrame, teams: DataFrame) -> DataFrame:
     """Rows whose team id is a listed team, with that team's name; others drop out."""
-    names = broadcast_if_small(_team_names(teams))
+    names = broadcast_if_small(team_names(teams))
     return game_logs.join(names, "team_id", "inner").select(
         "game_id", "player_id", "team_id", "team", "game_date", "points"
     )
@@ -151,7 +151,7 @@ def team_form_report(game_logs: DataFrame, labels: DataFrame, teams: DataFrame)
     team is not listed drop out.  Highest hot count first, then fewest cold,
     then name.
     """
-    names = broadcast_if_small(_team_names(teams))
+    names = broadcast_if_small(team_names(teams))
     per_player = labels.select("player_id", "status").join(current_teams(game_logs), "player_id", "inner")
     return (
         per_player.join(names, "team_id", "inner")

@@ -10,7 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import checks, conform, dimensions, merge, metrics, outliers, reports, teams, workload
+from courtline.operators import (
+    checks,
+    conform,
+    dimensions,
+    forecast,
+    losses,
+    merge,
+    metrics,
+    outliers,
+    reports,
+    shooting,
+    similarity,
+    standings,
+    teams,
+    workload,
+)
 from courtline.sources import FeedPaths
 
 
@@ -237,6 +252,42 @@ def player_team_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.player_team_splits(_stored(spark, data_dir), _feeds(data_dir).teams(spark))
 
 
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.season_standings(_stored(spark, data_dir), _feeds(data_dir).teams(spark))
+
+
+def absence_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.absence_impact(_stored(spark, data_dir), _feeds(data_dir).teams(spark))
+
+
+def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shooting.game_results(_stored(spark, data_dir))
+
+
+# --- scoring analysis -------------------------------------------------------------------
+
+
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_players(leaderboard_base(spark, data_dir))
+
+
+def next_game_forecast(spark: SparkSession, data_dir: str, cutoff: str = forecast.DEFAULT_CUTOFF) -> DataFrame:
+    return forecast.next_game_forecast(_stored(spark, data_dir), cutoff)
+
+
+def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.label_backtest(_stored(spark, data_dir))
+
+
+def shooting_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shooting.shooting_efficiency(_stored(spark, data_dir))
+
+
+def refresh_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = _feeds(data_dir)
+    return losses.refresh_losses(feeds.stored(spark), feeds.game_logs(spark), feeds.players(spark))
+
+
 # --- integrity checks ----------------------------------------------------------------------
 
 
