@@ -8,7 +8,7 @@ runs before anything is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtline import schemas
@@ -104,15 +104,10 @@ VALIDATION_RULES = ("missing_column", "bad_date", "null_key", "too_long", "bad_m
 INFORMATIONAL_RULES = ("bad_minutes",)
 
 
-def validate_raw_game_logs(raw: DataFrame) -> DataFrame:
-    """One row per rule with the number of feed rows that break it.
-
-    A single aggregation pass over the feed computes all rules.  ``passed`` is
-    true when nothing breaks a rule; ``bad_minutes`` is informational and
-    always passes.
-    """
+def rule_counts(raw: DataFrame) -> list[Column]:
+    """For each rule, the number of feed rows that break it, as aggregates over the feed."""
     present = set(raw.columns)
-    any_missing = bool(missing_feed_columns(raw))
+    missing = F.lit(bool(missing_feed_columns(raw)))
 
     def col_or_null(name: str):
         return F.col(name) if name in present else F.lit(None).cast("string")
@@ -126,15 +121,18 @@ def validate_raw_game_logs(raw: DataFrame) -> DataFrame:
     minutes = col_or_null("MIN")
     bad_minutes = minutes.isNotNull() & ~F.coalesce(is_plain_decimal(minutes), F.lit(False))
 
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("missing_column"),
-        F.count_if(bad_date).alias("bad_date"),
-        F.count_if(null_key).alias("null_key"),
-        F.count_if(too_long).alias("too_long"),
-        F.count_if(bad_minutes).alias("bad_minutes"),
-    )
-    if not any_missing:
-        counts = counts.withColumn("missing_column", F.lit(0).cast("long"))
+    broken = (missing, bad_date, null_key, too_long, bad_minutes)
+    return [F.count_if(rows).alias(rule) for rule, rows in zip(VALIDATION_RULES, broken)]
+
+
+def validate_raw_game_logs(raw: DataFrame) -> DataFrame:
+    """One row per rule with the number of feed rows that break it.
+
+    A single aggregation pass over the feed computes all rules.  ``passed`` is
+    true when nothing breaks a rule; ``bad_minutes`` is informational and
+    always passes.
+    """
+    counts = raw.agg(*rule_counts(raw))
     stacked = counts.select(
         F.inline(
             F.array(
@@ -162,12 +160,30 @@ def enforce_complete_files(raw: DataFrame) -> None:
         raise MissingColumnError(f"landed files lack required columns: {missing[:20]}")
 
 
-def enforce_validation(report: DataFrame) -> None:
-    """Stop the load when a rule does not pass (collects at most five rows)."""
-    failed = [r for r in report.collect() if not r["passed"]]
+def enforce_rules(failed_rows: dict[str, int]) -> None:
+    """Stop the load when rows break a rule that isn't informational."""
+    failed = {rule: n for rule, n in failed_rows.items() if n and rule in VALIDATION_RULES and rule not in INFORMATIONAL_RULES}
     if failed:
-        details = ", ".join(f"{r['rule']}={r['failed_rows']}" for r in failed)
-        raise ValidationError(f"game-log feed failed validation: {details}")
+        raise ValidationError("game-log feed failed validation: " + ", ".join(f"{rule}={n}" for rule, n in failed.items()))
+
+
+def enforce_validation(report: DataFrame) -> None:
+    """Stop the load when a rule of the report does not pass (collects at most five rows)."""
+    enforce_rules({r["rule"]: r["failed_rows"] for r in report.collect()})
+
+
+def validate_feed(raw: DataFrame) -> int:
+    """Stop a load whose feed breaks a rule or has a file without a required column; returns the feed's rows.
+
+    The rules are counted while the files' columns are, so the feed is read once.
+    """
+    counted = Observation()
+    missing = files_missing_columns(raw.observe(counted, F.count(F.lit(1)).alias("rows"), *rule_counts(raw)))
+    found = counted.get
+    enforce_rules(found)
+    if missing:
+        raise MissingColumnError(f"landed files lack required columns: {missing[:20]}")
+    return int(found.get("rows") or 0)
 
 
 _CONFORMED_SELECT = """

@@ -72,6 +72,7 @@ def _batch_aggregate(batch_side: DataFrame) -> DataFrame:
         F.min(kept_order).alias("_b_kept_order"),
         F.max_by(F.struct(*schemas.CORRECTABLE), last_order).alias("_b_corr"),
         F.max(last_order).alias("_b_last_order"),
+        F.count(F.lit(1)).alias("_batch_rows"),
     )
 
 
@@ -103,6 +104,7 @@ def _merge(stored_side: DataFrame, agg: DataFrame, how: str) -> DataFrame:
         order(take_last, "_b_last_order", "_last_seq"),
         in_stored.alias("_in_stored"),
         in_batch.alias("_in_batch"),
+        F.coalesce("_batch_rows", F.lit(0)).alias("_batch_rows"),
         F.when(in_stored, F.struct(*schemas.CORRECTABLE)).alias("_stored_correctable"),
     )
 
@@ -112,11 +114,11 @@ def _broadcast_merge(stored_side: DataFrame, agg: DataFrame) -> DataFrame:
 
     Stored rows stream past a broadcast of the aggregate; delivered keys the
     stored table lacks are found by a key-only semi join against the same
-    broadcast and appended.  The keys found are distinct, so they are at most
-    as many as the batch's.
+    broadcast and appended.  Stored keys are unique, so the keys found are at most
+    as many as the batch's, and they need no shuffle either.
     """
     small = F.broadcast(agg)
-    existing = stored_side.select(*KEY).join(small.select(*KEY), KEY, "left_semi").distinct()
+    existing = stored_side.select(*KEY).join(small.select(*KEY), KEY, "left_semi")
     fresh = agg.join(F.broadcast(existing), KEY, "left_anti")
     return _merge(stored_side, small, "left").unionByName(_merge(stored_side.limit(0), fresh, "full_outer"))
 
@@ -132,21 +134,23 @@ def aggregate_batch(batch: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(
-    stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS
+    stored: DataFrame, batch: DataFrame, broadcast_rows: int | None = BROADCAST_BATCH_ROWS, most_rows: int | None = None
 ) -> DataFrame:
     """Merge ``batch`` (conformed rows with ``seq``) into ``stored``.
 
     Returns the 20 game_logs columns plus the ordering state, ``_in_stored``,
-    ``_in_batch`` and ``_stored_correctable`` (the stored values of the five
-    stats, for change reporting).  Callers select what they need; Catalyst
+    ``_in_batch``, ``_batch_rows`` (the key's rows in the batch) and
+    ``_stored_correctable`` (the stored values of the five stats, for change
+    reporting).  Callers select what they need; Catalyst
     prunes the columns nobody reads.
 
     A batch of at most ``broadcast_rows`` rows is reduced to one row per key,
     checkpointed (it is read twice) and broadcast; a larger one (or any, with
     ``broadcast_rows=None``) is joined in one shuffle.  Both give the same rows.
+    The batch's rows are counted to decide, unless ``most_rows`` already bounds them.
     """
     stored_side = _stored_side(stored)
-    if broadcast_rows is not None and batch.count() <= broadcast_rows:
+    if broadcast_rows is not None and (batch.count() if most_rows is None else most_rows) <= broadcast_rows:
         return _broadcast_merge(stored_side, aggregate_batch(batch))
     return _merge(stored_side, _batch_aggregate(_batch_side(batch)), "full_outer")
 

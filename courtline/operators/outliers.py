@@ -72,6 +72,17 @@ def status_counts(outliers: DataFrame) -> DataFrame:
     )
 
 
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Players whose label differs between two states of the labels; a player without a row on one side has a NULL label there."""
+
+    def side(labels: DataFrame, name: str) -> DataFrame:
+        return labels.select("player_id", F.col("status").alias(f"{name}_status"), F.col("pts_zscore").alias(f"{name}_zscore"))
+
+    both = side(before, "old").join(side(after, "new"), "player_id", "full_outer")
+    changed = ~F.col("old_status").eqNullSafe(F.col("new_status"))
+    return both.where(changed).select("player_id", "old_status", "new_status", "old_zscore", "new_zscore")
+
+
 PLAYER_OUTLIERS_SQL = f"""
 WITH b AS ({metrics.BASELINE_WITH_FORM_SQL}),
 z AS (

@@ -145,12 +145,6 @@ def game_log_checks(check_players: bool = False) -> dict[str, Column]:
     return checks_
 
 
-def validate_feed(raw: DataFrame) -> None:
-    """Stop a load whose feed breaks a rule or has a file without a required column."""
-    conform.enforce_validation(conform.validate_raw_game_logs(raw))
-    conform.enforce_complete_files(raw)
-
-
 def load_game_logs(
     spark: SparkSession,
     feeds: FeedPaths,
@@ -162,20 +156,23 @@ def load_game_logs(
     validate: bool = True,
     check_players: bool = False,
     season: str | None = None,
+    feed_rows: int | None = None,
 ) -> LoadReport:
     """The ingestion job: validate, conform, keep active players, merge, backfill, write.
 
     With ``season`` ('YYYY-YY') only that season's deliveries are merged.
+    A feed that was validated before comes with ``validate=False`` and its
+    number of rows, which tells whether the batch is small.
     ``stored`` defaults to the warehouse's current game_logs.  The new table
     goes to a new location and replaces the old one only when its checks
     pass: keys present, team references listed, lengths within limits and,
     with ``check_players``, every player listed (off by default because a
     stored table may keep rows of players no longer on the list).  The backfill and write counts are observed in the write's final
-    stage, where Spark applies each partition's metrics once.
+    stage, where Spark applies each partition's metrics once, and so are the
+    loaded rows: the feed is read once to validate it and once to merge it.
     """
     raw = feeds.game_logs(spark)
-    if validate:
-        validate_feed(raw)
+    most_rows = conform.validate_feed(raw) if validate else feed_rows
     players = players if players is not None else feeds.players(spark)
     teams_df = teams_df if teams_df is not None else feeds.teams(spark)
     if stored is None:
@@ -185,14 +182,16 @@ def load_game_logs(
     if season is not None:
         delivered = conform.season_game_logs(delivered, season)
     batch = conform.roster_semi_join(delivered, players)
-    result = filled_game_logs(merge.merge_deliveries(stored, batch), teams_df, players if check_players else None)
-    filled = Observation("rows_backfilled")
-    result = result.observe(filled, F.count_if(F.col("_filled")).alias("n"))
+    merged = merge.merge_deliveries(stored, batch, most_rows=most_rows)
+    result = filled_game_logs(merged, teams_df, players if check_players else None)
+    counted = Observation()
+    result = result.observe(counted, F.count_if(F.col("_filled")).alias("filled"), F.sum("_batch_rows").alias("loaded"))
     commit = wh.write(
         "game_logs", result.withColumn(MONTH, game_month()), tag, columns=LOG_STATE.names, checks=game_log_checks(check_players),
         sort_within=PLAYER_ORDER, partition_by=MONTH,
     )
-    return LoadReport(batch.count(), int(filled.get.get("n", 0) or 0), commit.rows)
+    found = counted.get
+    return LoadReport(int(found.get("loaded") or 0), int(found.get("filled") or 0), commit.rows)
 
 
 # --- metrics and outliers -------------------------------------------------------------------------
@@ -252,6 +251,41 @@ def detect_outliers(
     )
 
 
+def refresh_metrics_and_labels(spark: SparkSession, wh: Warehouse, tag: str | None = None) -> None:
+    """Bring rolling stats, season summary and labels up to date with the stored game_logs, all three or none.
+
+    All are written before the first one is published, so a repeated or missing
+    game date leaves the three tables as they were.
+    """
+    logs = wh.read("game_logs", schemas.GAME_LOGS)
+    written = {
+        "player_rolling_stats": write_rolling(wh, metrics.rolling_stats(logs), tag, commit=False),
+        "player_season_summary": wh.write(
+            "player_season_summary", metrics.season_summary(logs), tag, columns=schemas.SUMMARY_COLUMNS, commit=False
+        ),
+        "player_outliers": wh.write(
+            "player_outliers", outliers.player_outliers(logs), tag, columns=schemas.OUTLIER_COLUMNS,
+            checks={"null_key": F.col("player_id").isNull()}, commit=False,
+        ),
+    }
+    wh.publish(written)
+
+
+def label_changes_after_load(spark: SparkSession, feeds: FeedPaths, wh: Warehouse, stored: DataFrame | None = None) -> DataFrame:
+    """Load the landed feed, refresh the metrics and labels, and return the players whose label changed.
+
+    The labels before the load are written too, since the load replaces the
+    game logs that they come from.
+    """
+    before = outliers.player_outliers(stored if stored is not None else wh.read("game_logs", schemas.GAME_LOGS))
+    wh.write("player_outliers_before", before, columns=schemas.OUTLIER_COLUMNS)
+    load_game_logs(spark, feeds, wh, stored=stored)
+    refresh_metrics_and_labels(spark, wh)
+    return outliers.label_changes(
+        wh.read("player_outliers_before", schemas.PLAYER_OUTLIERS), wh.read("player_outliers", schemas.PLAYER_OUTLIERS)
+    )
+
+
 def incremental_rolling_refresh(
     wh: Warehouse, game_logs: DataFrame, touched_players: DataFrame, tag: str | None = None
 ):
@@ -401,7 +435,8 @@ def daily_refresh(
         notify(f"done:{step}")
 
     loaded = done("game_logs", "game_logs")
-    run("validate", lambda: validate_feed(feeds.game_logs(spark)), loaded)
+    feed_rows: list[int] = []
+    run("validate", lambda: feed_rows.append(conform.validate_feed(feeds.game_logs(spark))), loaded)
     run("teams", lambda: write_teams(wh, feeds.teams(spark), f"{tag}/teams"), done("teams", "teams"))
     run("players", lambda: write_players(wh, feeds.players(spark), f"{tag}/players"), done("players", "players"))
     run(
@@ -413,6 +448,7 @@ def daily_refresh(
             players=wh.read("players", schemas.PLAYERS),
             teams_df=wh.read("teams", schemas.TEAMS),
             validate=False,
+            feed_rows=feed_rows[0],
             check_players=True,
         ),
         loaded,
@@ -494,6 +530,18 @@ UNION ALL SELECT 'player_season_summary', count(DISTINCT player_id) FROM stored_
 
 INCREMENTAL_METRICS_REFRESH_SQL = over_game_logs(metrics.ROLLING_STATS_SQL, LOAD_GAME_LOGS_SQL)
 
+LABEL_CHANGES_AFTER_LOAD_SQL = f"""
+SELECT coalesce(o.player_id, n.player_id) AS player_id, o.status AS old_status, n.status AS new_status,
+  o.pts_zscore AS old_zscore, n.pts_zscore AS new_zscore
+FROM ({outliers.PLAYER_OUTLIERS_SQL}) o
+FULL OUTER JOIN ({over_game_logs(outliers.PLAYER_OUTLIERS_SQL, LOAD_GAME_LOGS_SQL)}) n ON o.player_id = n.player_id
+WHERE o.status IS DISTINCT FROM n.status
+"""
+
+LOAD_SEASON_SQL = _backfilled_sql(
+    _merge_sql("SELECT * FROM stored_game_logs", f"SELECT * FROM ({conform.ROSTER_GAME_LOGS_SQL}) WHERE season = '2024-25'")
+)
+
 DASHBOARD_SNAPSHOT_SQL = f"""
 SELECT 'leaderboard_base' AS report, count(*) AS rows FROM ({reports.LEADERBOARD_BASE_SQL})
 UNION ALL SELECT 'top_scorers', count(*) FROM ({reports.TOP_SCORERS_SQL})
@@ -507,4 +555,6 @@ UNION ALL SELECT 'team_stats', count(*) FROM ({teams.TEAM_STATS_SQL})
 
 STREAM_PLAYER_OUTLIERS_SQL = over_game_logs(outliers.PLAYER_OUTLIERS_SQL, LOAD_GAME_LOGS_SQL)
 
+STREAM_SEASON_SUMMARY_SQL = over_game_logs(metrics.SEASON_SUMMARY_SQL, LOAD_GAME_LOGS_SQL)
+
 STREAM_TEAM_STATS_SQL = over_game_logs(teams.TEAM_STATS_SQL, LOAD_GAME_LOGS_SQL)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
 from courtline.operators import conform
-from courtline.plans import jobs
+from courtline.plans import jobs, stored
 from courtline.session import scratch_location
 from courtline.sources import FeedPaths, Warehouse
 
@@ -58,9 +58,9 @@ def incremental_metrics_refresh(spark: SparkSession, data_dir: str, warehouse: s
     """Rolling stats of the stored logs, then refreshed for the players the feed touches."""
     feeds = FeedPaths(data_dir)
     wh = _warehouse(spark, "incremental_metrics_refresh", warehouse)
-    stored = feeds.stored(spark)
-    jobs.compute_metrics(spark, wh, stored, tag="before")
-    jobs.load_game_logs(spark, feeds, wh, stored=stored, tag="merged")
+    previous = feeds.stored(spark)
+    jobs.compute_metrics(spark, wh, previous, tag="before")
+    jobs.load_game_logs(spark, feeds, wh, stored=previous, tag="merged")
     touched = conform.roster_semi_join(conform.conform_game_logs(feeds.game_logs(spark)), feeds.players(spark))
     jobs.incremental_rolling_refresh(wh, wh.read("game_logs", schemas.GAME_LOGS), touched, tag="refreshed")
     return wh.read("player_rolling_stats", schemas.PLAYER_ROLLING_STATS)
@@ -86,3 +86,25 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     wh = _warehouse(spark, "daily_refresh", warehouse)
     return jobs.daily_refresh(spark, FeedPaths(data_dir), wh)
+
+
+def load_season(spark: SparkSession, data_dir: str, season: str = "2024-25", warehouse: str | None = None) -> DataFrame:
+    """Merge one season's deliveries into the previous game_logs and leave the others; returns the new table."""
+    feeds = FeedPaths(data_dir)
+    wh = _warehouse(spark, "load_season", warehouse)
+    jobs.load_game_logs(spark, feeds, wh, stored=feeds.stored(spark), season=season)
+    return wh.read("game_logs", schemas.GAME_LOGS)
+
+
+def label_changes_after_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Players whose hot/cold label changes when the landed feed is loaded."""
+    feeds = FeedPaths(data_dir)
+    wh = _warehouse(spark, "label_changes", warehouse)
+    return jobs.label_changes_after_load(spark, feeds, wh, stored=feeds.stored(spark))
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The daily refresh, then every dashboard report from the tables it stored."""
+    wh = _warehouse(spark, "warehouse_reports", warehouse)
+    jobs.daily_refresh(spark, FeedPaths(data_dir), wh)
+    return stored.report_lines(wh)

@@ -5,7 +5,7 @@ Each function takes the warehouse and returns the report in its order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline import schemas
@@ -58,3 +58,22 @@ def status_counts(wh: Warehouse) -> DataFrame:
 
 def team_stats(wh: Warehouse) -> DataFrame:
     return teams.team_stats(_table(wh, "game_logs"), _table(wh, "teams"))
+
+
+def report_lines(wh: Warehouse) -> DataFrame:
+    """The lines of the leaderboards, the hot/cold report and the team comparison, each with its place and its measure."""
+    boards = reports.leaderboards(leaderboard_base(wh)).select(
+        F.col("board").alias("report"), "rank", "player_id", F.col("full_name").alias("name"), F.col("value").cast("double")
+    )
+    # These two have a row for each player or team at most, so one task can number them.
+    by_score = Window.orderBy(F.col("pts_zscore").desc(), F.col("player_id").asc())
+    hot_cold = hot_cold_report(wh).select(
+        F.lit("hot_cold_report").alias("report"), F.row_number().over(by_score).alias("rank"), "player_id",
+        F.col("full_name").alias("name"), F.col("pts_zscore").alias("value"),
+    )
+    by_points = Window.orderBy(F.col("total_points").desc_nulls_first(), F.col("team").asc())
+    comparison = team_stats(wh).select(
+        F.lit("team_stats").alias("report"), F.row_number().over(by_points).alias("rank"), F.lit(None).cast("long").alias("player_id"),
+        F.col("team").alias("name"), F.col("total_points").cast("double").alias("value"),
+    )
+    return boards.unionByName(hot_cold).unionByName(comparison)

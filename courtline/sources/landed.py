@@ -11,6 +11,7 @@ column fails there.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,19 +75,32 @@ def files_missing_columns(feed: DataFrame, columns: Iterable[str] = schemas.REQU
     """
     columns = [c for c in columns if c in feed.columns]
     counts = feed.groupBy(F.input_file_name().alias("file")).agg(*[F.count(c).alias(c) for c in columns])
-    empty = F.filter(F.array(*[F.when(F.col(c) == 0, F.lit(c)) for c in columns]), lambda c: c.isNotNull())
-    suspects = counts.select("file", empty.alias("empty")).where(F.size("empty") > 0).collect()
+    rows = counts.where(F.least(*[F.col(c) for c in columns], F.lit(1)) == 0).collect()
     missing = []
-    for row in suspects:
-        if row["file"].endswith(".parquet"):
-            held = feed.sparkSession.read.parquet(row["file"]).columns
-            missing += [(row["file"], c) for c in row["empty"] if c not in held]
-    if suspects and not any(row["file"].endswith(".parquet") for row in suspects):
+    for c in columns:
+        # Spark names files as in a URL.
+        suspects = sorted(unquote(row["file"]) for row in rows if row[c] == 0 and row["file"].endswith(".parquet"))
+        missing += [(file, c) for file in _without_column(feed.sparkSession, suspects, c)]
+    if rows and not any(row["file"].endswith(".parquet") for row in rows):
         values = feed.agg(*[F.count(c).alias(c) for c in columns]).first()
         missing += [("all files", c) for c in columns if values[c] == 0]
     return missing
 
 
+def _without_column(spark: SparkSession, files: list[str], column: str) -> list[str]:
+    """Those of ``files`` whose footers lack ``column``.
+
+    Spark merges the footers of many files in parallel tasks; only a group in
+    which some file has the column is halved and looked at again.
+    """
+    if not files or column not in spark.read.option("mergeSchema", "true").parquet(*files).columns:
+        return files
+    if len(files) == 1:
+        return []
+    half = len(files) // 2
+    return _without_column(spark, files[:half], column) + _without_column(spark, files[half:], column)
+
+
 def read_raw_teams(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     return read_landed(spark, path, schemas.RAW_TEAMS, fmt, **options)
 
