@@ -31,14 +31,16 @@ CELL_BITS = 21
 SMOOTHING = 8.0
 
 
-def _cells(data: np.ndarray) -> list[np.ndarray]:
-    """For each order, the cell of the n-gram that ends at each byte; zeros stand before the first."""
+def _cells(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """For each order, the cell of the n-gram that ends at each byte; zeros stand before the first of each text."""
     tokens = data.astype(np.uint64)
+    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
     grams, found = tokens, []
     for order in range(1, ORDER + 1):
         if order > 1:
             earlier = np.zeros(len(tokens), np.uint64)
             earlier[order - 1 :] = tokens[: max(0, len(tokens) - order + 1)]
+            earlier[place < order - 1] = 0
             grams = grams | earlier << np.uint64(8 * (order - 1))
         found.append((grams if order < 3 else mixed(grams + np.uint64(order)) >> np.uint64(64 - CELL_BITS)).astype(np.int64))
     return found
@@ -54,7 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         data, bounds = text_bytes(block.column("text"))
         target = np.repeat(pc.fill_null(block.column("is_target"), False).to_numpy(zero_copy_only=False), np.diff(bounds))
-        for table, cells in zip(tables, _cells(data)):
+        for table, cells in zip(tables, _cells(data, bounds)):
             table[0] += np.bincount(cells, minlength=table.shape[1])
             table[1] += np.bincount(cells[target], minlength=table.shape[1])
     for order, table in enumerate(tables):
@@ -73,9 +75,10 @@ class NgramPair:
 
     tables: tuple[np.ndarray, ...]
 
-    def gains(self, data: np.ndarray) -> np.ndarray:
-        """For every byte, the background model's loss minus the target's, in nats."""
-        cells = _cells(data)
+    def gains(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For every byte, the background model's loss minus the target's, in nats; no text is context for the next."""
+        cells = _cells(data, bounds)
+        first = bounds[:-1][np.diff(bounds) > 0]
         chances = []
         for model in (0, 1):
             context = np.float32(self.tables[0][model].sum())
@@ -85,6 +88,7 @@ class NgramPair:
                 chance = (seen + np.float32(SMOOTHING) * chance) / (np.maximum(context, seen) + np.float32(SMOOTHING))
                 # The context of the next order is this n-gram one byte earlier.
                 context = np.r_[np.float32(0), seen[:-1]]
+                context[first] = 0
             chances.append(chance)
         return np.log(chances[1]) - np.log(chances[0])
 
@@ -115,8 +119,9 @@ def cross_entropy_difference(text: Column, model: NgramPair) -> Column:
             parts = [np.zeros(0)]
             for block in blocks([pa.record_batch([column], ["text"])], "text"):
                 data, bounds = text_bytes(block.column(0))
-                total = np.r_[0.0, np.cumsum(model.gains(data), dtype=np.float64)] if len(data) else np.zeros(1)
-                parts.append((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds)))
+                gains = model.gains(data, bounds).astype(np.float64) if len(data) else np.zeros(0)
+                # Summed text by text, so that rounding doesn't depend on the rows before either.
+                parts.append(np.array([gains[a:b].sum() / max(1, b - a) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]))
             yield pa.array(np.concatenate(parts), pa.float64())
 
     return F.arrow_udf(score, T.DoubleType())(text)

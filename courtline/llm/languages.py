@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter for all languages.
 
-The filter's cells are bit masks with one bit for each language, so a look-up
+The filter's cells are bit masks with one bit for each language, however many, so a look-up
 returns every language in which an n-gram is common.  A text belongs to the
 language that holds most of its n-grams, after taking away the hits that the
 filter's fill would give any n-gram by chance.
@@ -23,7 +23,7 @@ from courtline.llm.words import blocks, mixed, text_bytes
 GRAM_BYTES = 4
 HASHES = 3
 CELLS_PER_GRAM = 24
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 # An n-gram enters a language's filter if it makes up at least this share of
 # the language's n-grams; so no language can have more than 1 / MIN_SHARE.
 MIN_SHARE = 2e-5
@@ -78,18 +78,18 @@ class LanguageFilter:
     def build(languages: tuple[str, ...], grams: np.ndarray, codes: np.ndarray) -> LanguageFilter:
         """The filter that holds gram ``grams[i]`` for language number ``codes[i]``."""
         most = int(np.bincount(codes, minlength=1).max())
-        cells = np.zeros(1 << max(10, (most * CELLS_PER_GRAM).bit_length()), np.uint64)
-        for slots in _slots(grams, len(cells)):
-            np.bitwise_or.at(cells, slots, np.uint64(1) << codes.astype(np.uint64))
-        fill = np.array([(cells >> np.uint64(k) & np.uint64(1)).mean() for k in range(len(languages))])
+        cells = np.zeros((-(-len(languages) // WORD_BITS), 1 << max(10, (most * CELLS_PER_GRAM).bit_length())), np.uint64)
+        for slots in _slots(grams, cells.shape[1]):
+            np.bitwise_or.at(cells, (codes // WORD_BITS, slots), np.uint64(1) << (codes % WORD_BITS).astype(np.uint64))
+        fill = np.array([_has(cells, k).mean() for k in range(len(languages))])
         return LanguageFilter(languages, cells, fill**HASHES)
 
     def masks(self, grams: np.ndarray) -> np.ndarray:
-        """Every language of each gram, as bit masks."""
-        first, *others = _slots(grams, len(self.cells))
-        found = self.cells[first]
+        """Every language of each gram, as bit masks: one row of words for every 64 languages."""
+        first, *others = _slots(grams, self.cells.shape[1])
+        found = self.cells[:, first]
         for slots in others:
-            found &= self.cells[slots]
+            found &= self.cells[:, slots]
         return found
 
     def hits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,11 +97,15 @@ class LanguageFilter:
         grams, rows = _grams(column)
         masks = self.masks(grams)
         total = np.bincount(rows, minlength=len(column))
-        found = [np.bincount(rows[(masks >> np.uint64(k) & np.uint64(1)).astype(bool)], minlength=len(column)) for k in range(len(self.languages))]
+        found = [np.bincount(rows[_has(masks, k)], minlength=len(column)) for k in range(len(self.languages))]
         raw = np.stack(found, axis=1)
         return np.maximum(0, (raw - total[:, None] * self.false_hits) / (1 - self.false_hits)), total
 
 
+def _has(masks: np.ndarray, language: int) -> np.ndarray:
+    return (masks[language // WORD_BITS] >> np.uint64(language % WORD_BITS) & np.uint64(1)).astype(bool)
+
+
 def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
     spread = mixed(grams + np.uint64(1))
     step = spread >> np.uint64(32) | np.uint64(1)
@@ -112,7 +116,6 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     """A filter learned from the rows with a text and a language, about ``max_rows`` for each language; None without any.
 
     A rare language is learned from all its rows, however many the others have.
-    Up to 64 languages can be learned; more raise an error.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     counted = about_each(rows, F.col("text"), "lang", max_rows).mapInArrow(_count, "lang string, gram long, n long")
@@ -121,8 +124,6 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     totals = {row["lang"]: row["n"] for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
         return None
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"{len(totals)} languages; a bit mask holds {MAX_LANGUAGES}")
     languages = tuple(sorted(totals))
     least = F.create_map(*[F.lit(x) for name in languages for x in (name, totals[name] * MIN_SHARE)])
     common = counted.where(F.col("n") >= least[F.col("lang")]).select("lang", "gram").toPandas()

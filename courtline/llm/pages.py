@@ -53,6 +53,11 @@ ARTICLE_TEXT = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h
 PARAGRAPHS = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 PAGE = frozenset(("", "html", "body"))
 
+# A class with one of these words tells how its element is laid out, not what it holds: has-sidebar, comments-open.
+STATE_WORDS = frozenset("closed disabled enabled has is no not open with without".split())
+# Elements nested deeper than browsers nest them become siblings, as there.
+MAX_DEPTH = 512
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -61,7 +66,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.unwanted = [""], [-1], [False]
+        self.tags, self.parents, self.unwanted, self.named = [""], [-1], [False], [False]
         self.texts: list[tuple[int, str]] = []
         self.marked = False
         self._open = [0]
@@ -94,10 +99,13 @@ class Page(HTMLParser):
             self._end(depth)
         if tag not in INLINE:
             self.texts.append((self._open[-1], " "))
+        if len(self._open) > MAX_DEPTH:
+            self._end(MAX_DEPTH)
         self.parents.append(self._open[-1])
         self._open.append(len(self.tags))
         self.tags.append(tag)
-        self.unwanted.append(tag in NO_TEXT or (bool(attrs) and _named_unwanted(tag, dict(attrs))))
+        self.unwanted.append(tag in NO_TEXT)
+        self.named.append(bool(attrs) and _named_unwanted(tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if depth := self._last_open({tag}):
@@ -121,11 +129,19 @@ class Page(HTMLParser):
                 return found[0]
         return 0
 
-    def parts(self) -> list[tuple[str, list[int]]]:
-        """The wanted text in page order, in parts, each with the hashes of the possible template subtrees that hold it."""
-        dropped = self.unwanted[:]
+    def _dropped(self, unwanted: list[bool]) -> list[bool]:
+        """Which elements are unwanted or inside unwanted ones."""
+        dropped = unwanted[:]
         for node in range(1, len(self.tags)):
             dropped[node] |= dropped[self.parents[node]]
+        return dropped
+
+    def parts(self) -> list[tuple[str, list[int]]]:
+        """The wanted text in page order, in parts, each with the hashes of the possible template subtrees that hold it."""
+        dropped = self._dropped([a or b for a, b in zip(self.unwanted, self.named)])
+        if all(dropped[node] or node == 0 or text.isspace() for node, text in self.texts):
+            # Names that would leave nothing don't mean what they say.
+            dropped = self._dropped(self.unwanted)
         root = self._root(dropped)
         self.marked = root > 0
         inside: dict[int, tuple[int, ...]] = {root: ()}
@@ -148,26 +164,29 @@ class Page(HTMLParser):
         return [(text, held) for text, held in joined if text]
 
     def _keys(self, nodes: set[int]) -> dict[int, int]:
-        """Hashes of whole subtrees: the names and texts of an element and all below it."""
-        content: dict[int, list[str]] = {node: [] for node in nodes}
-        above: list[tuple[int, ...]] = []
-        if nodes:
-            for node, tag in enumerate(self.tags):
-                held = above[self.parents[node]] if node else ()
-                above.append((*held, node) if node in nodes else held)
-                for own in above[node]:
-                    content[own].append(f"<{tag}>")
-            for node, text in self.texts:
-                for own in above[node]:
-                    content[own].append(text)
-        return {n: xxhash.xxh3_64_intdigest("".join(c).encode("utf-8", "replace")) - (1 << 63) for n, c in content.items()}
+        """Hashes of whole subtrees: an element's name and texts, and the hashes of the elements in it."""
+        content = [[f"<{tag}>"] for tag in self.tags]
+        for node, text in self.texts:
+            content[node].append(text)
+        keys = {}
+        for node in range(len(self.tags) - 1, -1, -1):
+            own = content[node]
+            # Inner elements come last to first, as they are numbered after the outer ones.
+            hashed = xxhash.xxh3_64_intdigest("".join(own).encode("utf-8", "replace")) - (1 << 63)
+            if node in nodes:
+                keys[node] = hashed
+            if node:
+                content[self.parents[node]].append(f"<{hashed}>")
+        return keys
 
 
 def _named_unwanted(tag: str, attrs: dict[str, str | None]) -> bool:
     """Whether an element's role, class or id says that it holds no article text."""
     if tag in PAGE or tag == "main":
         return False
-    words = {w.lower() for w in _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")}
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+    parts = [{w.lower() for w in _NAME_PARTS.findall(name)} for name in names]
+    words = {word for name in parts if STATE_WORDS.isdisjoint(name) for word in name}
     return (attrs.get("role") or "") in NO_TEXT_ROLES or "hidden" in attrs or not NO_TEXT_WORDS.isdisjoint(words)
 
 

@@ -109,7 +109,11 @@ def _compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[flo
     if not text:
         return None, 0.0, True
     share = _share(text, compressor)
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(text) % CHUNK_BYTES:
+        # The last chunk is a full one too, so the end of the text is measured by the same limits.
+        starts.append(len(text) - CHUNK_BYTES)
+    chunks = [text[i : i + CHUNK_BYTES] for i in starts]
     bad = sum(not CHUNK_BAND.lowest <= _share(c, compressor) <= CHUNK_BAND.highest for c in chunks) / max(1, len(chunks))
     band = next((b for b in reversed(TEXT_BANDS) if len(text) >= b.min_bytes), None)
     return share, bad, (band is None or band.lowest <= share <= band.highest) and bad <= MAX_BAD_CHUNKS

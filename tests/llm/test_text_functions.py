@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 
 from courtline.llm.byte_pairs import SPLIT_PATTERN, read_ranks, token_functions
@@ -16,7 +17,7 @@ from courtline.llm.compression_classifier import fit_quality, quality_score
 from courtline.llm.cross_entropy import cross_entropy_difference, fit_ngrams
 from courtline.llm.languages import fit_languages, language_of
 from courtline.llm.licences import licence_notices, train
-from courtline.llm.quality import COUNTS, with_quality
+from courtline.llm.quality import CHUNK_BYTES, COUNTS, _compression, with_quality
 from courtline.llm.queries import rank_lines
 from courtline.session import shared_dir
 
@@ -86,6 +87,14 @@ def test_languages_are_told_apart(spark):
     assert fit_languages(table(spark, [None], lang=["en"])) is None
 
 
+def test_a_hundred_languages_fit_into_one_filter(spark):
+    shared_dir(spark)
+    texts = {f"l{k:03d}": " ".join(f"{chr(1000 + 3 * k)}{chr(1001 + 3 * k)}{c}" for c in "abcdefgh") for k in range(100)}
+    model = fit_languages(spark.createDataFrame(list(texts.items()), "lang string, text string"))
+    rows = spark.createDataFrame(list(texts.items()), "lang string, text string").select("lang", language_of(F.col("text"), model).alias("l")).collect()
+    assert len(rows) == 100 and all(r["l"]["lang_pred"] == r["lang"] for r in rows)
+
+
 def test_a_rare_language_is_learned_beside_a_frequent_one(spark):
     shared_dir(spark)
     rows = [(f"the river and the house number {k} are over there", "en") for k in range(3_000)]
@@ -114,6 +123,24 @@ def test_text_like_the_target_scores_higher(spark):
     assert rows[160]["s"] == 0
 
 
+def test_scores_depend_on_the_text_alone(spark):
+    texts = made_up_texts(60, "the and ing ion er", 1, words=9) + ["", "a", None]
+    docs = table(spark, texts).withColumn("is_target", F.col("doc_id") % 3 == 0)
+    model = fit_ngrams(docs)
+
+    def scores(rows) -> dict:
+        return {r["doc_id"]: r["s"] for r in rows.select("doc_id", cross_entropy_difference(F.col("text"), model).alias("s")).collect()}
+
+    assert scores(docs.coalesce(1)) == scores(docs.coalesce(1).sortWithinPartitions(F.desc("doc_id")))
+
+
+def test_noise_at_the_end_of_a_text_is_measured():
+    clean = made_up_texts(1, "the re on and ing es er st", words=900)[0][: CHUNK_BYTES + 10].encode()
+    compressor = zstandard.ZstdCompressor(level=3)
+    assert _compression(clean, compressor)[1] == 0
+    assert _compression(clean + b"a" * (CHUNK_BYTES - 20), compressor)[1] > 0
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark):
     model = train(made_up_texts(300, "the and ing ion er li cen se", 1, words=12))
     texts = ["Some words.\nReleased under the MIT License.\nmore", "the license of it", None, "", "Licensed under CC BY-NC 4.0.\nAll rights reserved."]

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from courtline.llm import near_duplicates
 from courtline.llm.chats import conversation_digests, example_texts, format_turns, prefix_examples
 from courtline.llm.components import connected_components
 from courtline.llm.decontamination import benchmark_leaks
 from courtline.llm.near_duplicates import near_duplicate_groups
-from courtline.llm.pages import TEMPLATE_PAGES, main_texts
+from courtline.llm.pages import TEMPLATE_PAGES, Page, main_texts
 
 DOCS = "doc_id long, text string"
 
@@ -133,6 +136,21 @@ def test_article_bodies_and_passages_of_a_large_site_are_no_template(spark):
     assert all(found[100 + k] == f"Page {k} a note on some pages" for k in range(TEMPLATE_PAGES))
 
 
+def test_wrappers_named_after_their_layout_keep_the_article(spark):
+    body = "<p>An article of some length.</p>"
+    pages = [
+        f"<div class='container has-sidebar'>{body}<div class=sidebar>links</div></div>",
+        f"<article class='post comments-open'>{body}</article><section id=comments><article>a much longer comment than that</article></section>",
+        f"<div class=widget>{body}</div>",
+        "<div>x" * 8000,
+    ]
+    started = time.monotonic()
+    assert len(Page(pages[3]).parts()) == 8000
+    assert time.monotonic() - started < 20
+    found = main_texts(spark.createDataFrame(list(enumerate(pages[:3])), "page_id long, html string").withColumn("url", F.lit(None).cast("string")))
+    assert {r["text"] for r in found.collect()} == {"An article of some length."}
+
+
 def test_pages_lose_their_site_template_and_furniture(spark):
     page = "<nav>menu</nav><div class=box>Our site &amp; its motto</div><div><p>Own  text {0}<p>and<br>more</div><form>send</form><script>var a='</p>'</script>"
     rows = [(k, "http://a.example/x", page.format(k)) for k in range(TEMPLATE_PAGES)]
