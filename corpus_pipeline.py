@@ -1,11 +1,15 @@
 """From raw documents to token ids: five stages, each written before the next one reads it.
 
-A run that is stopped loses one stage at most.  Every stage takes
-``(spark, docs, data_dir)``; all but the last return the columns of ``docs``.
+Every stage takes ``(spark, docs, data_dir)``; all but the last return the columns
+of ``docs``.  A null text counts as empty, repeated rows are copies of each other,
+and an empty table gives an empty table.  A run with a ``folder`` of its own can be
+stopped and started again: it goes on after the last stage that was finished.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +28,15 @@ SHORT_CHARS = 50
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language; the filters learn from the documents' own language marks."""
+    """Documents in a known language; the filters learn from the documents' own language marks.
+
+    Where no document is marked there is nothing to judge by, and all stay.
+    """
     shared_dir(spark)
-    found = language_of(F.col("text"), fit_languages(docs))
+    model = fit_languages(docs)
+    if model is None:
+        return docs
+    found = language_of(F.col("text"), model)
     plausible = (found["known_share"] >= LEAST_KNOWN_SHARE) | (F.length("text") < SHORT_CHARS)
     return docs.where((found["lang_pred"] != UNKNOWN) & plausible)
 
@@ -67,11 +77,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages applied to the documents of ``data_dir``; the tables in between stay in the shared folder."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages applied to the documents of ``data_dir``; the tables in between stay in ``folder``, by default a new shared one.
+
+    A stage that was finished in ``folder`` before isn't done again.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = scratch_location(spark, "corpus")
+    folder = folder or scratch_location(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/stage-{number}")
-        docs = spark.read.parquet(f"{folder}/stage-{number}")
+        written = _finished(spark, f"{folder}/stage-{number}-*")
+        if written is None:
+            written = f"{folder}/stage-{number}-{uuid.uuid4().hex[:8]}"
+            stage(spark, docs, data_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
     return docs
+
+
+def _finished(spark: SparkSession, pattern: str) -> str | None:
+    """A folder of that name which Spark wrote to the end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
