@@ -26,6 +26,10 @@ from courtline.session import shared_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# Shorter items than this say nothing about where a text comes from.
+LEAST_ITEM_WORDS = 3
+# In these scripts no spaces stand between words, so every character counts as one.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 BLOCK_BITS = 4
 BLOCKS = 64 // BLOCK_BITS
 RADIUS = BLOCKS - 1
@@ -33,8 +37,8 @@ _LOW_BITS = 0x1111111111111111
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; single characters in scripts without spaces."""
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"), "")
 
 
 def shingle_at(words: Column, i: Column) -> Column:
@@ -71,7 +75,17 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
 
 def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     items = benchmark.select(F.col(item_id).alias("item_id"), words_of(F.col(text)).alias("words"))
-    return items.where(F.size("words") >= SHINGLE_WORDS).distinct().select("*", F.size("words").alias("n_words"))
+    return items.where(F.size("words") >= LEAST_ITEM_WORDS).distinct().select("*", F.size("words").alias("n_words"))
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Documents that hold an item of fewer words than a shingle, word for word."""
+    found = docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("doc_words"))
+    found = found.select("doc_id", "doc_words", F.posexplode("doc_words").alias("at", "first"))
+    known = items.select("item_id", "words", "n_words", F.get("words", F.lit(0)).alias("first"))
+    whole = F.slice("doc_words", F.col("at") + 1, F.col("n_words")) == F.col("words")
+    found = found.join(broadcast_if_small(known), "first").where(whole)
+    return found.groupBy("doc_id", "item_id").agg(F.lit(1.0).alias("similarity"), F.min("at").alias("first_word"))
 
 
 def _windows(docs: DataFrame, items: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -93,18 +107,22 @@ def benchmark_leaks(
 
     ``similarity`` is that of the best window, at least 0.8, and ``first_word``
     its place in the document.  Case, punctuation and white space don't count.
-    Texts and items of fewer than five words (null and empty ones included)
-    have no shingle and give no row.  Rows that repeat an id count as one
+    Items of three or four words have no shingle and must stand in the text word
+    for word; shorter ones, null and empty ones included, are left out.  In Chinese,
+    Japanese, Thai and the like every character counts as a word.  Of items that
+    are just similar enough, the fingerprints miss about one in a hundred.  Rows that repeat an id count as one
     document, or one item, with several texts.
     """
-    items = _items(benchmark, item_id, item_text)
+    every_item = _items(benchmark, item_id, item_text)
+    items, short = every_item.where(F.col("n_words") >= SHINGLE_WORDS), every_item.where(F.col("n_words") < SHINGLE_WORDS)
     shingles = items.select("item_id", "n_words", "words", F.explode(shingles_of(F.col("words"))).alias("shingle"))
     texts = items.select("words").distinct().select(F.explode(shingles_of(F.col("words"))).alias("shingle"))
     weights = texts.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighed = shingles.join(weights, "shingle").groupBy("item_id", "n_words", "words")
     weighed = weighed.agg(F.collect_list(F.struct("shingle", "weight")).alias("known"))
+    weighed = weighed.withColumn("item", F.xxhash64("item_id", "words"))
     known = _in_blocks(weighed.withColumn("fingerprint", simhash(F.col("words")))).select(
-        "item_id", "n_words", "known", "block", "value", F.col("fingerprint").alias("item_fingerprint")
+        "item", "n_words", "block", "value", F.col("fingerprint").alias("item_fingerprint")
     )
 
     # Fingerprints and shingles are computed once, not again for every item they are compared with.
@@ -122,6 +140,8 @@ def benchmark_leaks(
     known = broadcast_if_small(known)
     same = (windows["n_words"] == known["n_words"]) & (windows["block"] == known["block"]) & (windows["value"] == known["value"])
     near = windows.join(known, same & (F.bit_count(differing) <= RADIUS) & first_equal)
+    # Every task gets the items' fingerprints; their shingles only meet the candidates.
+    near = near.select("doc_id", "start", "own", "item").join(weighed.select("item", "item_id", "known"), "item")
 
     shared = F.filter("known", lambda s: F.array_contains("own", s["shingle"]))
     weight = F.aggregate("known", F.lit(0.0), lambda total, s: total + s["weight"])
@@ -131,4 +151,5 @@ def benchmark_leaks(
     scored = near.select("doc_id", "item_id", (-F.col("start")).alias("back"), similarity.alias("similarity"))
     best = scored.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", "back")).alias("best"))
     best = best.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"))
-    return best.where(F.col("similarity") >= PERCENT / 100)
+    best = best.where(F.col("similarity") >= PERCENT / 100)
+    return best if short.isEmpty() else best.unionByName(_short_leaks(docs, short, doc_id, text))

@@ -89,6 +89,37 @@ def test_benchmark_items_are_found_whole_or_slightly_changed(spark):
     assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(1, 1, 50), (2, 1, 9), (7, 1, 30), (7, 2, 0)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = [
+        (1, "Now the answer, is: forty two indeed"), (2, "中文文章说这个问题的答案是四十二没有别的"), (3, "forty answer two is"),
+        (4, "这个问题没有答案"), (5, "คำตอบของคำถามนี้คือสี่สิบสอง"),
+    ]
+    benchmark = [(1, "The answer is forty"), (2, "这个问题的答案是四十二"), (3, "the answer"), (4, "คำถามนี้คือสี่สิบสอง")]
+    found = benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (5, 4, 1.0)}
+
+
+def _contained_by_brute_force(doc: str, item: str) -> bool:
+    def shingles(w: list[str]) -> set:
+        return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+
+    text, wanted = doc.split(), item.split()
+    windows = (text[i : i + len(wanted)] for i in range(max(1, len(text) - len(wanted) + 1)))
+    return any(len(shingles(w) & shingles(wanted)) >= 0.8 * len(shingles(w) | shingles(wanted)) for w in windows)
+
+
+def test_leaks_equal_brute_force_away_from_the_limit(spark):
+    items, chance, docs = [words(40, k) for k in range(12)], random.Random(2), []
+    for k in range(80):
+        item = items[k % 12][:]
+        for at in chance.sample(range(40), (0, 1, 8)[k % 3]):
+            item[at] = f"new{k}x{at}"
+        docs.append((k, " ".join(words(k % 7 * 5, 100 + k) + item + words(k % 5 * 7, 300 + k))))
+    benchmark = [(i, " ".join(item)) for i, item in enumerate(items)]
+    found = benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, i) for d, doc in docs for i, item in benchmark if _contained_by_brute_force(doc, item)}
+
+
 def test_repeated_benchmark_rows_and_equal_texts_change_no_similarity(spark):
     item = words(60, 1)
     docs = [(1, " ".join(item)), (2, " ".join(item[:55] + words(5, 2))), (3, " ".join(item[:45] + words(15, 3)))]
