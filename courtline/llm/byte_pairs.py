@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,8 +33,8 @@ NO_MERGE = np.iinfo(np.int32).max
 MATRIX_BYTES = 64
 MATRIX_ROWS = 1 << 14
 # Characters of words, and token ids, remembered between texts; beyond either, the memory starts afresh.
-REMEMBERED_CHARS = 2_000_000
-REMEMBERED_IDS = 2_000_000
+REMEMBERED_CHARS = 1_000_000
+REMEMBERED_IDS = 1_000_000
 # A space between two white-space characters, or after one at the end, can be
 # inside a piece; every other space begins one.
 _INNER_SPACE = re.compile(r"\s (?!\S)")
@@ -274,3 +274,22 @@ def token_functions(lines: list[str], pattern: str = SPLIT_PATTERN) -> tuple[Cal
             yield pa.array([decoder.decode(value or b"") for value in column.to_pylist()], pa.binary())
 
     return F.arrow_udf(encode, T.BinaryType()), F.arrow_udf(decode, T.BinaryType())
+
+
+def round_trip(docs: DataFrame, lines: list[str], pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every text's ``ids`` and the bytes that they ``decoded`` to, beside the document's id.
+
+    As ``token_functions``, but one Python process for each task does both, and
+    rows come back in small batches, so that memory stays low beside long texts.
+    """
+
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = read_ranks(lines)
+        encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+        for block in blocks(batches, "text"):
+            ids = encoder.encode(pc.fill_null(block.column("text"), "").to_pylist())
+            decoded = [decoder.decode(value) for value in ids]
+            yield pa.record_batch([block.column("id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["id", "ids", "decoded"])
+
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(encode_and_decode, "id long, ids binary, decoded binary").withColumnRenamed("id", id_column)

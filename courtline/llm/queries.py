@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.byte_pairs import token_functions
+from courtline.llm.byte_pairs import round_trip
 from courtline.llm.compression_classifier import fit_quality, quality_score
 from courtline.llm.cross_entropy import cross_entropy_difference, fit_ngrams
 from courtline.llm.decontamination import benchmark_leaks
@@ -49,13 +49,11 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both to compare."""
-    encode, decode = token_functions(rank_lines())
-    encoded = _table(spark, data_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
+    return round_trip(_table(spark, data_dir, "documents"), rank_lines()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,7 +12,7 @@ import tiktoken
 import zstandard
 from pyspark.sql import functions as F
 
-from courtline.llm.byte_pairs import SPLIT_PATTERN, read_ranks, token_functions
+from courtline.llm.byte_pairs import SPLIT_PATTERN, read_ranks, round_trip, token_functions
 from courtline.llm.compression_classifier import fit_quality, quality_score
 from courtline.llm.cross_entropy import cross_entropy_difference, fit_ngrams
 from courtline.llm.languages import fit_languages, language_of
@@ -48,6 +48,8 @@ def test_tokens_equal_those_of_another_encoder_and_decode_to_the_text(spark):
         text = texts[row["doc_id"]] or ""
         assert bytes(row["ids"]) == b"".join(i.to_bytes(4, "little") for i in known.encode_ordinary(text))
         assert bytes(row["back"]).decode() == text
+    both = round_trip(table(spark, texts), lines).collect()
+    assert {(r["doc_id"], bytes(r["ids"]), bytes(r["decoded"])) for r in both} == {(r["doc_id"], bytes(r["ids"]), bytes(r["back"])) for r in rows}
 
 
 def _counts(text: str | None) -> tuple[int, ...]:
