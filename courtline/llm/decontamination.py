@@ -28,8 +28,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Shorter items than this say nothing about where a text comes from.
 LEAST_ITEM_WORDS = 3
-# In these scripts no spaces stand between words, so every character counts as one.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words, so every character counts as one.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
 BLOCK_BITS = 4
 BLOCKS = 64 // BLOCK_BITS
 RADIUS = BLOCKS - 1
@@ -38,7 +38,10 @@ _LOW_BITS = 0x1111111111111111
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits; single characters in scripts without spaces."""
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"), "")
+    between = r"[^\p{L}\p{N}]+"
+    # Looking around every character takes long, so only texts that need it are split that way.
+    single = F.split(F.lower(text), rf"{between}|(?<={UNSPACED})|(?={UNSPACED})")
+    return F.array_remove(F.when(text.rlike(UNSPACED), single).otherwise(F.split(F.lower(text), between)), "")
 
 
 def shingle_at(words: Column, i: Column) -> Column:
