@@ -7,6 +7,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -16,9 +18,10 @@ from courtline.llm.byte_pairs import SPLIT_PATTERN, read_ranks, round_trip, toke
 from courtline.llm.compression_classifier import fit_quality, quality_score
 from courtline.llm.cross_entropy import cross_entropy_difference, fit_ngrams
 from courtline.llm.languages import fit_languages, language_of
-from courtline.llm.licences import licence_notices, train
+from courtline.llm.licences import Words, _examples, _notices, licence_notices, train
 from courtline.llm.quality import CHUNK_BYTES, COUNTS, _compression, with_quality
 from courtline.llm.queries import rank_lines
+from courtline.llm.words import SpanHasher, text_bytes
 from courtline.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -148,3 +151,41 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     texts = ["Some words.\nReleased under the MIT License.\nmore", "the license of it", None, "", "Licensed under CC BY-NC 4.0.\nAll rights reserved."]
     rows = licence_notices(table(spark, texts), model).collect()
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in rows) == [(0, 1, "mit"), (4, 0, "cc-by-nc"), (4, 1, "unknown")]
+
+
+# Standard headers with the line breaks they usually come with.
+WRAPPED_NOTICES = {
+    "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "mit": """Permission is hereby granted, free of charge, to any person obtaining a
+copy of this software and associated documentation files (the "Software"),
+to deal in the Software without restriction, including without limitation
+the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software""",
+    "apache": """Licensed under the Apache License, Version
+2.0 (the "License"); you may not use this
+file except in compliance with the License.
+You may obtain a copy of the License at""",
+}
+
+
+def test_wrapped_notices_are_found_once_wherever_they_stand():
+    prose = made_up_texts(300, "the and ing ion er li cen se", 1, words=40)
+    model, hasher = train(prose), SpanHasher()
+    for family, notice in WRAPPED_NOTICES.items():
+        for text in (notice, f"{prose[0]}\n\n{notice}\n\n{prose[1]}", " ".join([*prose[:20], *notice.split(), *prose[20:40]])):
+            found = _notices(*text_bytes(pa.array([prose[2], text])), model, hasher)
+            assert [(row, named) for row, _, named, *_ in found] == [(1, family)]
+            assert found == [(1, *rest) for _, *rest in _notices(*text_bytes(pa.array([None, text])), model, hasher)]
+
+
+def test_licence_probabilities_match_how_often_they_are_right():
+    prose = made_up_texts(600, "the and ing ion er li cen se", 1, words=25)
+    model = train(prose[:300])
+    texts, labels = _examples(prose[300:])
+    words = Words.of(*text_bytes(pa.array(texts)), SpanHasher())
+    edges = np.searchsorted(words.rows, np.arange(len(texts) + 1))
+    likely = model.probabilities(words, edges[:-1], edges[1:])
+    assert abs(likely.max(axis=1).mean() - (likely.argmax(axis=1) == labels).mean()) < 0.03
