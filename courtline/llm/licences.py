@@ -252,7 +252,7 @@ def fit_licences(docs: DataFrame, text: str = "text") -> LicenceClassifier:
     """
     sample = about(docs.where(F.col(text) != "").select(F.col(text).alias("text")), F.col("text"), NEGATIVE_ROWS)
     pieces = F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
-    words = sample.select(F.split(F.trim(F.explode(pieces)), r"\s+").alias("words")).where("words[0] != ''")
+    words = sample.select(F.explode(pieces).alias("piece")).select(F.split(F.trim("piece"), r"\s+").alias("words")).where("words[0] != ''")
     start = 1 + F.pmod(F.xxhash64("words"), F.greatest(F.lit(1), F.size("words") - WINDOW + 1)).cast("int")
     passage = words.select(F.concat_ws(" ", F.slice("words", start, WINDOW)).alias("passage"))
     ordinary = sorted(about(passage, F.col("passage"), NEGATIVE_ROWS).toPandas()["passage"])
