@@ -9,6 +9,7 @@ from courtline.functions.scalar import (
     consistency,
     form_zscore,
     is_plain_decimal,
+    matchup_sides,
     matchup_team,
     null_safe_differs,
     parse_game_date,
@@ -29,6 +30,7 @@ __all__ = [
     "consistency",
     "form_zscore",
     "is_plain_decimal",
+    "matchup_sides",
     "matchup_team",
     "null_safe_differs",
     "parse_game_date",

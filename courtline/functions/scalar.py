@@ -54,6 +54,14 @@ def matchup_team(c: str | Column) -> Column:
     return F.split_part(_col(c), F.lit(" "), F.lit(1))
 
 
+def matchup_sides(c: str | Column) -> Column:
+    """``team`` and ``opponent`` of a matchup like 'AAA vs. BBB' or 'AAA @ BBB'; NULL for any other text."""
+    parts = F.split(_col(c), " ")
+    team, opponent = F.get(parts, F.lit(0)), F.get(parts, F.lit(2))
+    named = (F.size(parts) == 3) & F.get(parts, F.lit(1)).isin("vs.", "@") & (team != "") & (opponent != "")
+    return F.when(named, F.struct(team.alias("team"), opponent.alias("opponent")))
+
+
 def round_half_even(c: str | Column, places: int) -> Column:
     """Scale, round half to even, scale back; -0.0 comes out as 0.0.
 

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.operators import (
     checks,
     conform,
+    deliveries,
     dimensions,
     forecast,
     losses,
     merge,
     metrics,
     outliers,
+    ratings,
     reports,
+    shifts,
     shooting,
     similarity,
     standings,
@@ -288,6 +291,18 @@ def refresh_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.refresh_losses(feeds.stored(spark), feeds.game_logs(spark), feeds.players(spark))
 
 
+def scoring_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.scoring_shifts(_stored(spark, data_dir))
+
+
+def team_four_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_four_factors(_feeds(data_dir).game_logs(spark))
+
+
+def defence_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.defence_ratings(_stored(spark, data_dir))
+
+
 # --- integrity checks ----------------------------------------------------------------------
 
 

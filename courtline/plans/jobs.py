@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline import schemas
-from courtline.operators import checks, conform, dimensions, merge, metrics, outliers, reports, teams
+from courtline.operators import checks, conform, deliveries, dimensions, merge, metrics, outliers, reports, teams
 from courtline.operators.joins import broadcast_if_small
+from courtline.session import shared_dir
 from courtline.sources import FeedPaths, Warehouse
 from courtline.sources.warehouse import IntegrityError
 
@@ -286,6 +287,24 @@ def label_changes_after_load(spark: SparkSession, feeds: FeedPaths, wh: Warehous
     )
 
 
+def quarantine_box_scores(spark: SparkSession, feeds: FeedPaths, wh: Warehouse, tag: str | None = None) -> DataFrame:
+    """Store the feed's sound deliveries and the others apart, and return each rule that a quarantined delivery breaks.
+
+    ``accepted_box_scores`` and ``quarantined_box_scores`` keep the feed's
+    columns and values; copies stay copies.
+    """
+    raw = feeds.game_logs(spark)
+    shared_dir(spark)
+    two_results = deliveries.two_result_sides(raw).checkpoint()
+    judged = deliveries.with_broken_rules(raw, two_results)
+    wh.write("accepted_box_scores", judged.where("size(broken_rules) = 0"), tag, columns=raw.columns)
+    wh.write("quarantined_box_scores", judged.where("size(broken_rules) > 0"), tag, columns=raw.columns)
+    quarantined = deliveries.with_broken_rules(wh.read("quarantined_box_scores", raw.schema), two_results)
+    return quarantined.select(
+        F.col("Game_ID").alias("game_id"), F.col("Player_ID").alias("player_id"), "seq", F.explode("broken_rules").alias("rule")
+    ).distinct()
+
+
 def incremental_rolling_refresh(
     wh: Warehouse, game_logs: DataFrame, touched_players: DataFrame, tag: str | None = None
 ):
@@ -499,6 +518,8 @@ _EMPTY_GAME_LOGS_SQL = "SELECT * FROM stored_game_logs WHERE false"
 
 LOAD_GAME_LOGS_SQL = _backfilled_sql(_merge_sql("SELECT * FROM stored_game_logs", conform.ROSTER_GAME_LOGS_SQL))
 
+STALE_STATS_SQL = deliveries.stale_stats_sql(LOAD_GAME_LOGS_SQL, conform.ROSTER_GAME_LOGS_SQL)
+
 LOAD_AUDIT_SQL = f"""
 SELECT (SELECT count(*) FROM ({conform.ROSTER_GAME_LOGS_SQL})) AS rows_loaded,
        count(*) FILTER (WHERE filled) AS rows_backfilled,

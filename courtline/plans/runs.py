@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
-from courtline.operators import conform
+from courtline.operators import conform, deliveries
 from courtline.plans import jobs, stored
 from courtline.session import scratch_location
 from courtline.sources import FeedPaths, Warehouse
@@ -96,6 +96,17 @@ def load_season(spark: SparkSession, data_dir: str, season: str = "2024-25", war
     return wh.read("game_logs", schemas.GAME_LOGS)
 
 
+def stale_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the feed, then list the stored values that the latest deliveries contradict."""
+    delivered = conform.roster_semi_join(conform.conform_game_logs(FeedPaths(data_dir).game_logs(spark)), FeedPaths(data_dir).players(spark))
+    return deliveries.stale_stats(load_game_logs(spark, data_dir, warehouse), delivered)
+
+
+def quarantine_box_scores(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Split the feed into sound deliveries and quarantined ones; returns the rules these break."""
+    return jobs.quarantine_box_scores(spark, FeedPaths(data_dir), _warehouse(spark, "quarantine", warehouse))
+
+
 def label_changes_after_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Players whose hot/cold label changes when the landed feed is loaded."""
     feeds = FeedPaths(data_dir)

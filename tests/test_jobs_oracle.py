@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from courtline.operators import deliveries
 from courtline.plans import jobs, runs
 from tests.oracle import assert_same
 
@@ -14,6 +15,8 @@ CASES = {
     "compute_metrics": (runs.compute_metrics, jobs.COMPUTE_METRICS_SQL),
     "incremental_metrics_refresh": (runs.incremental_metrics_refresh, jobs.INCREMENTAL_METRICS_REFRESH_SQL),
     "dashboard_snapshot": (runs.dashboard_snapshot, jobs.DASHBOARD_SNAPSHOT_SQL),
+    "stale_stats": (runs.stale_stats, jobs.STALE_STATS_SQL),
+    "quarantine_box_scores": (runs.quarantine_box_scores, deliveries.QUARANTINE_SQL),
     "daily_refresh": (runs.daily_refresh, jobs.DAILY_REFRESH_SQL),
 }
 
