@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline import schemas
-from courtline.operators import conform, deliveries
+from courtline.operators import conform, deliveries, replay
 from courtline.plans import jobs, stored
 from courtline.session import scratch_location
 from courtline.sources import FeedPaths, Warehouse
@@ -107,6 +107,15 @@ def quarantine_box_scores(spark: SparkSession, data_dir: str, warehouse: str | N
     return jobs.quarantine_box_scores(spark, FeedPaths(data_dir), _warehouse(spark, "quarantine", warehouse))
 
 
+def replay_daily_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the history of published labels from what had landed each morning; writes player_label_history and returns it."""
+    feeds = FeedPaths(data_dir)
+    wh = _warehouse(spark, "label_history", warehouse)
+    history = replay.label_history(feeds.game_logs(spark), feeds.players(spark))
+    wh.write("player_label_history", history)
+    return wh.read("player_label_history", history.schema)
+
+
 def label_changes_after_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Players whose hot/cold label changes when the landed feed is loaded."""
     feeds = FeedPaths(data_dir)

@@ -8,11 +8,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline import schemas
-from courtline.operators import deliveries, ratings, shifts
-from courtline.plans import jobs
+from courtline.operators import conform, deliveries, merge, outliers, ratings, replay, shifts
+from courtline.plans import jobs, runs
 from courtline.sources import FeedPaths, Warehouse
 
 LOGS = T.StructType([T.StructField(f.name, f.dataType) for f in schemas.GAME_LOGS.fields])
@@ -80,3 +81,27 @@ def test_scoring_shifts(spark):
     assert found[2] == (day + dt.timedelta(10), 10, 15, 7.0, 7.0, None)
     assert found[3][:3] == (day + dt.timedelta(10), 10, 15)
     assert found[5][:3] == (day + dt.timedelta(10), 10, 15)
+
+
+def test_label_history_equals_the_runs_it_replays(spark, tiny_dir, scratch):
+    feeds = FeedPaths(tiny_dir)
+    feed, players = feeds.game_logs(spark), feeds.players(spark)
+    history = [tuple(row) for row in runs.replay_daily_runs(spark, tiny_dir, warehouse=scratch).orderBy("run_date").collect()]
+    assert history
+    last = max(date for date, *_ in history)
+    for run in (dt.date(2023, 12, 1), dt.date(2024, 3, 5), dt.date(2024, 12, 24), dt.date(2025, 2, 2), last, dt.date(2026, 1, 1)):
+        landed = feed.where(F.col("fetched_at") < F.lit(f"{run} 09:00:00").cast("timestamp"))
+        batch = conform.roster_semi_join(conform.conform_game_logs(landed), players)
+        logs = merge.upsert_game_logs(spark.createDataFrame([], LOGS), batch)
+        published = {row["player_id"]: row["status"] for row in outliers.player_outliers(logs).collect()}
+        replayed = {player: status for date, player, status, _ in history if date <= run}
+        assert {player: status for player, status in replayed.items() if status} == published
+
+
+def test_label_history_forgets_players_whose_games_are_corrected_away(spark):
+    landed = [(1, f"g{k:02}", f"JAN {k + 1}, 2024", k, k, dt.datetime(2024, 1, k + 2, 8, 59)) for k in range(10)]
+    landed += [(1, "g03", "JAN 4, 2024", None, 50, dt.datetime(2024, 1, 20, 9)), (1, "g03", "JAN 4, 2024", 3, 51, dt.datetime(2024, 1, 25))]
+    feed = spark.createDataFrame(landed, "Player_ID long, Game_ID string, GAME_DATE string, PTS int, seq long, fetched_at timestamp")
+    players = spark.createDataFrame([(1, "A B", True)], "id long, full_name string, is_active boolean")
+    found = [(row["run_date"].day, row["status"]) for row in replay.label_history(feed, players).orderBy("run_date").collect()]
+    assert found == [(11, "normal"), (21, None), (25, "normal")]
