@@ -4,11 +4,10 @@ Per UTC landing day: rows landed (exact copies included), distinct keys,
 late rows (landed more than a day after the game) and repeat rows (a later
 delivery of a key that already arrived with a smaller ``seq``).
 
-Each micro-batch folds its rows into a table of distinct deliveries, one row
-per (day, game, player, seq) with its row and late counts.  Copies collapse
-there, so the table grows with distinct deliveries, not with landed rows, and
-the per-day report is an aggregation of it: exact whatever the batch
-boundaries, and unchanged when a batch is replayed.
+The stream only appends: it keeps five narrow columns of every landed row in a
+plain Parquet folder, through Spark's own file sink, which writes each
+micro-batch exactly once.  No batch reads or rewrites what earlier ones wrote;
+the report totals the rows when it is read.
 """
 
 from __future__ import annotations
@@ -17,32 +16,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import try_parse_game_date, utc_date
-from courtline.sources import Warehouse
-from courtline.streaming.game_logs import batch_tag, read_landed_stream
+from courtline.streaming.game_logs import read_landed_stream
 
-DELIVERIES = "landed_deliveries"
-_DELIVERIES_SCHEMA = "day date, game_id string, player_id bigint, seq bigint, rows bigint, late_rows bigint"
 
-
-def delivery_counts(raw: DataFrame) -> DataFrame:
-    """Landed rows folded to one row per (day, game, player, seq)."""
+def landed_rows(raw: DataFrame) -> DataFrame:
+    """What the audit keeps of each landed row: day, game, player, ``seq`` and whether it was late."""
     day = utc_date("fetched_at", raw.sparkSession.conf.get("spark.sql.session.timeZone"))
     late = F.coalesce(F.datediff(day, try_parse_game_date("GAME_DATE")) > 1, F.lit(False))
-    return (
-        raw.select(
-            day.alias("day"),
-            F.col("Game_ID").alias("game_id"),
-            F.col("Player_ID").alias("player_id"),
-            F.col("seq"),
-            late.alias("_late"),
-        )
-        .groupBy("day", "game_id", "player_id", "seq")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows"))
-    )
+    return raw.select(day.alias("day"), F.col("Game_ID").alias("game_id"), F.col("Player_ID").alias("player_id"), "seq", late.alias("late"))
 
 
-def audit_by_day(deliveries: DataFrame) -> DataFrame:
-    """The per-day report from the distinct-delivery table."""
+def audit_by_day(landed: DataFrame) -> DataFrame:
+    """The per-day report from ``landed_rows``; exact copies are counted together before anything is sorted."""
+    deliveries = landed.groupBy("day", "game_id", "player_id", "seq").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")
+    )
     first = F.min("seq").over(Window.partitionBy("game_id", "player_id"))
     flagged = deliveries.withColumn("_repeat", F.col("seq") > first)
     return (
@@ -59,39 +47,15 @@ def audit_by_day(deliveries: DataFrame) -> DataFrame:
 
 def load_audit_by_day(raw: DataFrame) -> DataFrame:
     """The same report over a whole landed feed at once (batch form)."""
-    return audit_by_day(delivery_counts(raw))
-
-
-def fold_batch(wh: Warehouse, raw_batch: DataFrame, tag: str) -> None:
-    """Add one micro-batch's deliveries, once however often it is replayed."""
-    if wh.tag(DELIVERIES) == tag:
-        return
-    previous = wh.read(DELIVERIES)
-    folded = (
-        previous.unionByName(delivery_counts(raw_batch))
-        .groupBy("day", "game_id", "player_id", "seq")
-        .agg(F.sum("rows").cast("long").alias("rows"), F.sum("late_rows").cast("long").alias("late_rows"))
-    )
-    wh.write(DELIVERIES, folded, tag)
-
-
-def run_audit_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    wh: Warehouse,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-):
-    """Start (or resume) the landing audit; stops once caught up with the landed files."""
-    if not wh.exists(DELIVERIES):
-        wh.write(DELIVERIES, spark.createDataFrame([], _DELIVERIES_SCHEMA), tag="seed")
+    return audit_by_day(landed_rows(raw))
 
-    def apply(batch_df: DataFrame, batch_id: int) -> None:
-        fold_batch(wh, batch_df, batch_tag(spark, checkpoint, batch_id))
 
+def run_audit_stream(spark: SparkSession, landing_dir: str, audit_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Start (or resume) the landing audit into ``audit_dir``; stops once caught up with the landed files."""
     query = (
-        read_landed_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(apply)
+        landed_rows(read_landed_stream(spark, landing_dir, files_per_batch))
+        .writeStream.format("parquet")
+        .option("path", audit_dir)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -100,8 +64,9 @@ def run_audit_stream(
     return query
 
 
-def current_audit(wh: Warehouse) -> DataFrame:
-    return audit_by_day(wh.read(DELIVERIES))
+def current_audit(spark: SparkSession, audit_dir: str) -> DataFrame:
+    """The report over everything that has landed so far."""
+    return audit_by_day(spark.read.parquet(audit_dir))
 
 
 LOAD_AUDIT_BY_DAY_SQL = """

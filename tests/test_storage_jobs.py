@@ -212,9 +212,10 @@ def test_audit_stream_equals_the_batch_report(spark, scratch, landed):
     landing = os.path.join(scratch, "landing")
     for i in range(3):
         raw.where(f"seq % 3 = {i}").coalesce(1).write.mode("append").parquet(landing)
-    wh = Warehouse(spark, os.path.join(scratch, "audit"))
-    audit_stream.run_audit_stream(spark, landing, wh, os.path.join(scratch, "cp"), files_per_batch=1)
-    got = audit_stream.current_audit(wh).collect()
+    audit, checkpoint = os.path.join(scratch, "audit"), os.path.join(scratch, "cp")
+    for _ in range(2):  # a second run finds nothing new and changes nothing
+        audit_stream.run_audit_stream(spark, landing, audit, checkpoint, files_per_batch=1)
+    got = audit_stream.current_audit(spark, audit).collect()
     assert got == audit_stream.load_audit_by_day(raw).collect()
     late = sum(r["late_rows"] for r in got)
     repeats = sum(r["repeat_rows"] for r in got)
@@ -231,7 +232,7 @@ def test_landing_day_is_the_utc_day_in_any_session_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
             fixed = raw.withColumn("fetched_at", F.lit("2024-10-23 23:30:00").cast("timestamp"))
             spark.conf.set("spark.sql.session.timeZone", other)
-            (row,) = audit_stream.delivery_counts(fixed).collect()
+            (row,) = audit_stream.landed_rows(fixed).collect()
             assert row["day"] == dt.date(2024, 10, 23), other
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
