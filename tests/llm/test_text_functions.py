@@ -18,7 +18,7 @@ from courtline.llm.byte_pairs import SPLIT_PATTERN, read_ranks, round_trip, toke
 from courtline.llm.compression_classifier import fit_quality, quality_score
 from courtline.llm.cross_entropy import cross_entropy_difference, fit_ngrams
 from courtline.llm.languages import fit_languages, language_of
-from courtline.llm.licences import Words, _examples, _notices, licence_notices, train
+from courtline.llm.licences import Words, _examples, _notices, fit_licences, licence_notices, train
 from courtline.llm.quality import CHUNK_BYTES, COUNTS, _compression, with_quality
 from courtline.llm.queries import rank_lines
 from courtline.llm.words import SpanHasher, text_bytes
@@ -153,6 +153,14 @@ def test_licence_notices_are_found_and_prose_is_not(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in rows) == [(0, 1, "mit"), (4, 0, "cc-by-nc"), (4, 1, "unknown")]
 
 
+def test_licences_are_learned_beside_any_corpus(spark):
+    prose = made_up_texts(200, "the and ing ion er li cen se", 1, words=90)
+    docs = table(spark, [*prose, "Some words.\n\nReleased under the MIT License.", None, "", " \n \n"])
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in licence_notices(docs, fit_licences(docs)).collect()] == [(200, 2, "mit")]
+    empty = docs.where("false")
+    assert licence_notices(empty, fit_licences(empty)).isEmpty()
+
+
 # Standard headers with the line breaks they usually come with.
 WRAPPED_NOTICES = {
     "gpl": """This program is free software: you can redistribute it and/or modify
