@@ -3,9 +3,8 @@
 A conversation is formatted once, turn after turn.  The example for an
 assistant turn is the formatted text up to that turn's end, of which only the
 reply itself is trained on.  All examples of a conversation are prefixes of one
-text, so they are kept as positions in it: a conversation of n turns takes n
-rows and not n * n / 2 copies of turns.  ``example_texts`` writes them out for
-jobs that want whole strings.
+text: ``prefix_examples`` gives them as positions in it, ``example_texts`` as
+whole strings, each with its own copy of the context.
 
 Control strings inside texts are escaped: a ``<``, any number of backslashes and
 a ``|`` get one backslash more, which reading back takes away.
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
-_SEGMENT = re.compile(re.escape(START) + r"(.*?)\n(.*)" + re.escape(END), re.DOTALL)
+_SEGMENT = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END), re.DOTALL)
 
 
 def escaped(text: Column) -> Column:
@@ -83,64 +82,70 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
     return turns.where("reply_from IS NOT NULL").select("conv_id", "position", "reply_from", "reply_to")
 
 
-def example_texts(turns: DataFrame) -> DataFrame:
+def example_texts(turns: DataFrame, prompts: bool = False) -> DataFrame:
     """The examples of ``format_turns`` as strings: ``conv_id``, ``position``, ``context`` and ``reply``.
 
-    A task holds one conversation's text at a time; the output grows with the
-    square of a conversation's length.
+    Each assistant turn is the target of its own example, and the context is
+    all formatted text before it.  With ``prompts``, a conversation that does not
+    end in a reply gives one row more for its last turn: the whole text as context
+    and no reply.  The output grows with the square of a conversation's length.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, context = object(), ""
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["conv_id"] != current:
-                    current, context = row["conv_id"], ""
-                if row["reply_from"] is not None:
-                    cut = row["reply_from"] - row["starts_at"]
-                    reply = row["segment"][cut : row["reply_to"] - row["starts_at"]]
-                    columns = [[row["conv_id"]], [row["position"]], [context + row["segment"][:cut]], [reply]]
-                    types = (pa.int64(), pa.int32(), pa.string(), pa.string())
-                    yield pa.record_batch(list(map(pa.array, columns, types)), ["conv_id", "position", "context", "reply"])
-                context += row["segment"]
-
-    return _by_conversation(turns).mapInArrow(write, "conv_id long, position int, context string, reply string")
-
-
-def _by_conversation(turns: DataFrame) -> DataFrame:
-    columns = ["conv_id", "position", "segment", "starts_at", "reply_from", "reply_to"]
-    return turns.select(columns).repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    conversation = Window.partitionBy("conv_id").orderBy("position")
+    until = F.array_join(F.collect_list("segment").over(conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "")
+    last = F.lead("position").over(conversation).isNull()
+    texts = turns.select("conv_id", "position", "starts_at", "reply_from", "reply_to", until.alias("text"), last.alias("last"))
+    wanted = F.col("reply_from").isNotNull()
+    # Without a reply, the context is the whole text.
+    context = F.when(wanted, F.substring("text", F.lit(1), F.col("reply_from").cast("int"))).otherwise(F.col("text"))
+    reply = F.substring("text", (F.col("reply_from") + 1).cast("int"), (F.col("reply_to") - F.col("reply_from")).cast("int"))
+    return texts.where(wanted | F.col("last") if prompts else wanted).select(
+        "conv_id", "position", context.alias("context"), F.when(wanted, reply).alias("reply")
+    )
 
 
 class _Digest:
-    """What one conversation's formatted text says, read turn by turn."""
+    """What one conversation's examples say, read one after another."""
 
     def __init__(self, conv_id: int | None) -> None:
         self.conv_id, self.n_turns, self.loss_chars, self.formatted_chars = conv_id, 0, 0, 0
+        self.n_examples, self.example_chars = 0, 0
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
 
     def read(self, row: dict) -> None:
-        role, text = _SEGMENT.fullmatch(row["segment"]).groups()
-        self.turns.update(f"{_unescaped_role(role)}\n{unescaped(text)}\n".encode())
-        if row["reply_from"] is not None:
-            reply = unescaped(row["segment"][row["reply_from"] - row["starts_at"] : row["reply_to"] - row["starts_at"]])
+        added = row["added"]
+        if row["reply"] is not None:
+            added += row["reply"] + END
+            reply = unescaped(row["reply"])
             self.loss.update(reply.encode())
             self.loss_chars += len(reply)
-        self.n_turns += 1
-        self.formatted_chars += len(row["segment"])
+            self.n_examples += 1
+            self.example_chars += row["chars"]
+        for role, text in _SEGMENT.findall(added):
+            self.turns.update(f"{_unescaped_role(role)}\n{unescaped(text)}\n".encode())
+            self.n_turns += 1
+        self.formatted_chars += len(added)
 
     def values(self) -> tuple:
-        return self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted_chars
+        return (
+            self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted_chars,
+            self.n_examples, self.example_chars,
+        )
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Parse the output of ``format_turns`` back and digest it, to compare with the input.
+    """Read the examples of ``format_turns`` back and digest them, to compare with the input.
 
     Gives ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break, text
     and line break for each turn), ``loss_chars`` and ``loss_sha256`` (of what is
-    trained on) and ``formatted_chars``.  Turns stream through the hashes, so a
-    conversation may be of any length.
+    trained on), ``formatted_chars``, ``n_examples`` and ``example_chars`` (of all
+    contexts and replies).  Each turn is read from the first example that shows it.
     """
+    conversation = Window.partitionBy("conv_id").orderBy("position")
+    examples = example_texts(turns, prompts=True)
+    chars = F.length("context") + F.coalesce(F.length("reply"), F.lit(0))
+    shown = F.coalesce(F.lag(chars + len(END)).over(conversation), F.lit(0))
+    added = F.substring("context", shown + 1, F.length("context"))
+    read_once = examples.select("conv_id", "position", added.alias("added"), "reply", chars.cast("long").alias("chars"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: _Digest | None = None
@@ -154,13 +159,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             yield _digest_rows(done)
         yield _digest_rows([current.values()] if current else [])
 
-    return _by_conversation(turns).mapInArrow(
-        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return read_once.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(
+        read,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_examples long, example_chars long",
     )
 
 
 def _digest_rows(rows: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+    types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
     columns = zip(*rows) if rows else ((),) * len(types)
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_examples", "example_chars"]
     return pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, types)], names)

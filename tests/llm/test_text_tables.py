@@ -154,6 +154,9 @@ def test_chats_read_back_and_train_on_replies_only(spark):
     spans = {r["position"]: (whole[: r["reply_from"]], whole[r["reply_from"] : r["reply_to"]]) for r in prefix_examples(formatted).collect()}
     assert spans == {r["position"]: (r["context"], r["reply"]) for r in example_texts(formatted).collect()}
     assert spans[3][1] == "line\nbreak"
+    assert [found[conv]["n_examples"] for conv in (1, 2, 3)] == [2, 0, 0]
+    assert found[1]["example_chars"] == sum(len(context) + len(reply) for context, reply in spans.values())
+    assert found[1]["formatted_chars"] == len(whole)
 
 
 def test_article_bodies_and_passages_of_a_large_site_are_no_template(spark):
